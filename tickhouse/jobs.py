@@ -19,7 +19,12 @@ from tickhouse.operators import dimensions, feed, messages, reports, snapshots
 from tickhouse.plans import load, produce, serve
 from tickhouse.plans.workspace import checkpoint_root, new_folder
 from tickhouse.sources import tables
+from tickhouse.functions.market import market_rank
 from tickhouse.sources.topic import FileTopic
+from tickhouse.streaming.archive import read_archive, start_archive
+from tickhouse.streaming.feed import FeedRefresher, pushed_feed
+from tickhouse.streaming.loader import run_until_caught_up
+from tickhouse.streaming.ticker import read_ticker, start_ticker
 
 # Zone used by the load-clock job.
 LOCAL_ZONE = "Asia/Kolkata"
@@ -397,3 +402,59 @@ def snapshot_to_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
         *schemas.MEASURES,
         "recorded_at",
     )
+
+
+# ---- streams ----------------------------------------------------------------
+
+
+def _stream_rows(wh) -> DataFrame:
+    facts = load.loaded_facts(wh)
+    return facts.select(
+        F.col("msg_partition").alias("partition"),
+        F.col("msg_offset").alias("offset"),
+        "fact_id",
+        "coin_key",
+        "coin_id",
+        F.to_date("recorded_at").alias("full_date"),
+        F.hour("recorded_at").alias("hour"),
+        market_rank(F.col("coin_id")).cast("int").alias("market_cap_rank"),
+        *schemas.MEASURES,
+        "recorded_at",
+    )
+
+
+def topic_to_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the topic into a warehouse seeded from the given tables; the loaded facts."""
+    wh = _fresh_warehouse(spark, tables_dir)
+    run_until_caught_up(tables.stream_topic(spark, tables_dir), wh, new_folder(spark, "loader-checkpoint"))
+    return _stream_rows(wh)
+
+
+def feed_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the topic into a seeded warehouse, pushing the feed after each commit; the last feed pushed."""
+    wh = _fresh_warehouse(spark, tables_dir)
+    sender = serve.RecordingSender()
+    refresher = FeedRefresher(wh, sender)
+    run_until_caught_up(
+        tables.stream_topic(spark, tables_dir), wh, new_folder(spark, "feed-checkpoint"), on_commit=refresher
+    )
+    last = sender.received_rows[-1][2] if sender.received_rows else None
+    return pushed_feed(spark, last)
+
+
+def live_ticker_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest valid tick per coin kept by a checkpointed streaming aggregation."""
+    checkpoint_root(spark)
+    path = new_folder(spark, "ticker")
+    query = start_ticker(tables.stream_topic(spark, tables_dir), path, new_folder(spark, "ticker-checkpoint"))
+    query.awaitTermination()
+    return read_ticker(spark, path)
+
+
+def raw_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive the topic as JSON lines by ingest date; the archive read back."""
+    checkpoint_root(spark)
+    path = new_folder(spark, "archive")
+    query = start_archive(tables.stream_topic(spark, tables_dir), path, new_folder(spark, "archive-checkpoint"))
+    query.awaitTermination()
+    return read_archive(spark, path)

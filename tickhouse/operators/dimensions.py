@@ -9,8 +9,12 @@ and anti-joins, so no tick row is sent to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickhouse import schemas
 from tickhouse.functions.calendar import calendar_columns, time_of_day_columns
@@ -32,8 +36,13 @@ def with_lookup_values(ticks: DataFrame) -> DataFrame:
 
 def max_key(dim: DataFrame, key: str) -> int:
     """Highest surrogate key of a dimension, 0 when empty (one aggregate value)."""
-    value = dim.agg(F.max(key)).first()[0]
-    return int(value) if value is not None else 0
+    return key_stats(dim, key)[0]
+
+
+def key_stats(dim: DataFrame, key: str) -> tuple[int, int]:
+    """(highest key or 0, row count) of a dimension, in one aggregation."""
+    row = dim.agg(F.max(key), F.count(F.lit(1))).first()
+    return (int(row[0]) if row[0] is not None else 0), int(row[1])
 
 
 def first_seen(ticks: DataFrame, lookup: str, carried: list[str], order: list[str] | None = None) -> DataFrame:
@@ -50,10 +59,10 @@ def first_seen(ticks: DataFrame, lookup: str, carried: list[str], order: list[st
     return firsts.select(lookup, *[F.col("_first")[c].alias(c) for c in order + carried], "ticks")
 
 
-def absent_from(candidates: DataFrame, dim: DataFrame, lookup: str) -> DataFrame:
+def absent_from(candidates: DataFrame, dim: DataFrame, lookup: str, dim_rows: int | None = None) -> DataFrame:
     """Candidates whose lookup value equals no dimension row exactly (nulls match nothing)."""
     known = dim.where(F.col(lookup).isNotNull()).select(lookup)
-    return candidates.join(with_size_check(known), lookup, "left_anti")
+    return candidates.join(with_size_check(known, known_rows=dim_rows), lookup, "left_anti")
 
 
 def new_members(ticks: DataFrame, dim_coin: DataFrame) -> DataFrame:
@@ -66,75 +75,99 @@ def new_members(ticks: DataFrame, dim_coin: DataFrame) -> DataFrame:
     return absent_from(spans, dim_coin, "coin_id")
 
 
-def _insert(
-    dim: DataFrame,
-    ticks: DataFrame,
-    lookup: str,
-    key: str,
-    carried: list[str],
-    order: list[str],
-    build,
-    schema,
-) -> tuple[DataFrame, DataFrame]:
-    """Shared insert-if-absent: returns (new rows, whole dimension)."""
-    firsts = first_seen(ticks.where(F.col(lookup).isNotNull()), lookup, carried, order)
-    fresh = absent_from(firsts, dim, lookup)
-    keyed = number_rows(fresh, order, max_key(dim, key) + 1, key)
-    new_rows = keyed.select(*build(keyed)).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    whole = dim.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).unionByName(new_rows)
-    return new_rows, whole
+@dataclass(frozen=True)
+class DimensionSpec:
+    """How one dimension takes its lookup value and attributes from ticks."""
+
+    table: str
+    lookup: str
+    key: str
+    schema: T.StructType
+    lookup_value: Callable[[], Column]
+    attributes: Callable[[], list[Column]]
+    carried: tuple[str, ...] = ()
+
+
+def _coin_attributes() -> list[Column]:
+    return [
+        F.col("coin_id"),
+        F.col("symbol"),
+        F.col("name"),
+        F.lit(None).cast("string").alias("category"),
+        F.lit(None).cast("int").alias("founded_year"),
+        F.lit(None).cast("string").alias("blockchain"),
+    ]
+
+
+SPECS = {
+    "dim_coin": DimensionSpec(
+        "dim_coin", "coin_id", "coin_key", schemas.DIM_COIN,
+        lambda: F.col("coin_id"), _coin_attributes, ("symbol", "name"),
+    ),
+    "dim_date": DimensionSpec(
+        "dim_date", "full_date", "date_key", schemas.DIM_DATE,
+        lambda: F.to_date("event_time"), lambda: calendar_columns(F.col("full_date")),
+    ),
+    # An hour keeps the time of its first tick, so that tick's event_time is carried.
+    "dim_time": DimensionSpec(
+        "dim_time", "hour", "time_key", schemas.DIM_TIME,
+        lambda: F.hour("event_time"), lambda: time_of_day_columns(F.col("event_time")), ("event_time",),
+    ),
+    "dim_market": DimensionSpec(
+        "dim_market", "market_cap_rank", "market_key", schemas.DIM_MARKET,
+        lambda: market_rank(F.col("coin_id")).cast("int"), lambda: market_columns(F.col("market_cap_rank")),
+    ),
+}
+
+
+def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def absent_members(
+    spec: DimensionSpec, dim: DataFrame, ticks: DataFrame, order: list[str], dim_rows: int | None = None
+) -> DataFrame:
+    """Lookup values of ticks that the dimension lacks, with their first tick's columns."""
+    carried = [c for c in spec.carried if c not in order]
+    values = ticks.withColumn(spec.lookup, spec.lookup_value()).where(F.col(spec.lookup).isNotNull())
+    firsts = first_seen(values, spec.lookup, carried, order)
+    return absent_from(firsts, dim, spec.lookup, dim_rows)
+
+
+def key_members(
+    spec: DimensionSpec, absent: DataFrame, order: list[str], first_key: int, known_rows: int | None = None
+) -> DataFrame:
+    """New dimension rows: keys first_key, first_key+1, ... in first-tick order."""
+    keyed = number_rows(absent, order, first_key, spec.key, known_rows=known_rows)
+    return conform(keyed.select(F.col(spec.key), *spec.attributes()), spec.schema)
+
+
+def upsert(table: str, dim: DataFrame, ticks: DataFrame, order: list[str] | None = None):
+    """Insert-if-absent of the ticks' lookup values: returns (new rows, whole dimension)."""
+    spec = SPECS[table]
+    order = order or MESSAGE_ORDER
+    new_rows = key_members(spec, absent_members(spec, dim, ticks, order), order, max_key(dim, spec.key) + 1)
+    return new_rows, conform(dim, spec.schema).unionByName(new_rows)
 
 
 def upsert_coins(dim_coin: DataFrame, ticks: DataFrame, order: list[str] | None = None):
     """New coins with the symbol and name of their first tick; later changes ignored."""
-    order = order or MESSAGE_ORDER
-
-    def build(df):
-        return [
-            F.col("coin_key"),
-            F.col("coin_id"),
-            F.col("symbol"),
-            F.col("name"),
-            F.lit(None).cast("string").alias("category"),
-            F.lit(None).cast("int").alias("founded_year"),
-            F.lit(None).cast("string").alias("blockchain"),
-        ]
-
-    return _insert(dim_coin, ticks, "coin_id", "coin_key", ["symbol", "name"], order, build, schemas.DIM_COIN)
+    return upsert("dim_coin", dim_coin, ticks, order)
 
 
 def upsert_dates(dim_date: DataFrame, ticks: DataFrame, order: list[str] | None = None):
     """New UTC dates of ticks with their calendar attributes; no gap filling."""
-    order = order or MESSAGE_ORDER
-    dated = ticks.withColumn("full_date", F.to_date("event_time"))
-
-    def build(df):
-        return [F.col("date_key"), *calendar_columns(F.col("full_date"))]
-
-    return _insert(dim_date, dated, "full_date", "date_key", [], order, build, schemas.DIM_DATE)
+    return upsert("dim_date", dim_date, ticks, order)
 
 
 def upsert_hours(dim_time: DataFrame, ticks: DataFrame, order: list[str] | None = None):
     """New hours of day; an hour keeps the time of its first tick ever seen."""
-    order = order or MESSAGE_ORDER
-    timed = ticks.withColumn("hour", F.hour("event_time"))
-    carried = [] if "event_time" in order else ["event_time"]
-
-    def build(df):
-        return [F.col("time_key"), *time_of_day_columns(F.col("event_time"))]
-
-    return _insert(dim_time, timed, "hour", "time_key", carried, order, build, schemas.DIM_TIME)
+    return upsert("dim_time", dim_time, ticks, order)
 
 
 def upsert_markets(dim_market: DataFrame, ticks: DataFrame, order: list[str] | None = None):
     """New market-cap ranks from the fixed coin rank map, with placeholder labels."""
-    order = order or MESSAGE_ORDER
-    ranked = ticks.withColumn("market_cap_rank", market_rank(F.col("coin_id")).cast("int"))
-
-    def build(df):
-        return [F.col("market_key"), *market_columns(F.col("market_cap_rank"))]
-
-    return _insert(dim_market, ranked, "market_cap_rank", "market_key", [], order, build, schemas.DIM_MARKET)
+    return upsert("dim_market", dim_market, ticks, order)
 
 
 def lookup_table(dim: DataFrame, lookup: str, key: str) -> DataFrame:
@@ -142,9 +175,17 @@ def lookup_table(dim: DataFrame, lookup: str, key: str) -> DataFrame:
     return dim.where(F.col(lookup).isNotNull()).groupBy(lookup).agg(F.min(key).alias(key))
 
 
-def resolve_keys(ticks: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Join each tick to the keys of its coin, date, hour and rank (inner joins)."""
+def resolve_keys(
+    ticks: DataFrame, dims: dict[str, DataFrame], dim_rows: dict[str, int] | None = None
+) -> DataFrame:
+    """Join each tick to the keys of its coin, date, hour and rank (inner joins).
+
+    ``dim_rows`` may give known row counts of the dimensions, which then
+    decide broadcasting without counting them again.
+    """
     out = with_lookup_values(ticks)
     for table, (lookup, key) in schemas.DIMENSION_KEYS.items():
-        out = out.join(with_size_check(lookup_table(dims[table], lookup, key)), lookup, "inner")
+        lookups = lookup_table(dims[table], lookup, key)
+        known = None if dim_rows is None else dim_rows.get(table)
+        out = out.join(with_size_check(lookups, known_rows=known), lookup, "inner")
     return out

@@ -50,12 +50,16 @@ def newest(df: DataFrame, n: int) -> DataFrame:
 
 
 def latest_prices(
-    facts: DataFrame, dim_coin: DataFrame, dim_market: DataFrame, n: int = 20, with_fact_id: bool = False
+    facts: DataFrame, dim_coin: DataFrame, dim_market: DataFrame, n: int = 20, with_order: bool = False
 ) -> DataFrame:
-    """The n newest joined facts over all coins, shaped as feed rows, newest first."""
+    """The n newest joined facts over all coins, shaped as feed rows, newest first.
+
+    ``with_order`` adds ``fact_id`` and ``_ts`` (the full recorded_at), the
+    feed's sort keys.
+    """
     needed = facts.select("fact_id", "coin_key", "market_key", *schemas.MEASURES, "recorded_at")
     top = newest(labelled_facts(needed, dim_coin, dim_market), n)
-    cols = (["fact_id"] if with_fact_id else []) + feed_columns()
+    cols = (["fact_id", F.col("recorded_at").alias("_ts")] if with_order else []) + feed_columns()
     return top.select(*cols)
 
 

@@ -27,9 +27,15 @@ def durable(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def with_size_check(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting the side; larger sides stay shuffled."""
-    rows = small.limit(max_rows + 1).count()
+def with_size_check(
+    small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, known_rows: int | None = None
+) -> DataFrame:
+    """Hint a broadcast only for a side of at most ``max_rows`` rows; larger sides stay shuffled.
+
+    ``known_rows`` is an upper bound already established by the caller;
+    without it the side is counted (stopping at ``max_rows + 1``).
+    """
+    rows = known_rows if known_rows is not None else small.limit(max_rows + 1).count()
     return F.broadcast(small) if rows <= max_rows else small
 
 
@@ -39,14 +45,16 @@ def number_rows(
     first: int,
     name: str,
     small_rows: int | None = SMALL_SET_ROWS,
+    known_rows: int | None = None,
 ) -> DataFrame:
     """Add column ``name`` = first, first+1, ... following ``order`` (a total order).
 
-    With ``small_rows`` set, a set of at most that many rows is numbered with a
-    single window (one task); bigger sets always take the distributed path.
+    With ``small_rows`` set, a set of at most that many rows (counted, or
+    ``known_rows`` when the caller knows) is numbered with a single window in
+    one task; bigger sets always take the distributed path.
     """
     if small_rows is not None:
-        rows = df.limit(small_rows + 1).count()
+        rows = known_rows if known_rows is not None else df.limit(small_rows + 1).count()
         if rows <= small_rows:
             window = Window.orderBy(*[F.col(c).asc_nulls_first() for c in order])
             return df.withColumn(name, F.lit(first).cast("long") - 1 + F.row_number().over(window))

@@ -63,9 +63,8 @@ class RecordingSender:
 
 def latest_payloads(tables: dict[str, DataFrame], n: int = 20, max_rows: int = 20) -> DataFrame:
     """JSON payloads of the latest-prices feed, newest first."""
-    top = feed.latest_prices(tables["fact_prices"], tables["dim_coin"], tables["dim_market"], n, with_fact_id=True)
-    with_order = top.withColumn("_ts", F.to_timestamp_ntz("recorded_at"))
-    return feed.feed_payloads(with_order, [F.col("_ts").desc(), F.col("fact_id").desc()], max_rows)
+    top = feed.latest_prices(tables["fact_prices"], tables["dim_coin"], tables["dim_market"], n, with_order=True)
+    return feed.feed_payloads(top, [F.col("_ts").desc(), F.col("fact_id").desc()], max_rows)
 
 
 MEASURES = {

@@ -33,3 +33,13 @@ def read_responses(spark: SparkSession, tables_dir: str, name: str = "api_respon
 def seeded_warehouse(spark: SparkSession, tables_dir: str, root: str) -> Warehouse:
     """A warehouse at ``root`` that starts from the tables in ``tables_dir``."""
     return Warehouse(spark, root, {name: table_path(tables_dir, name) for name in WAREHOUSE_TABLES})
+
+
+def stream_topic(
+    spark: SparkSession, tables_dir: str, name: str = "tick_messages", max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The landed topic table read as a stream (each file is read once, in arrival order)."""
+    reader = spark.readStream.schema(schemas.ENVELOPE).option("pathGlobFilter", f"{name}.parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(tables_dir)

@@ -93,6 +93,7 @@ class Warehouse:
     spark: SparkSession
     root: str
     seed: dict[str, str] = field(default_factory=dict)
+    _audit_rows: list | None = field(default=None, init=False, repr=False)
 
     def path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
@@ -122,9 +123,18 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return df
 
+    def _audit_summary(self) -> list:
+        """(batch_id, writer) of every committed batch, read once until the next commit.
+
+        One small row per load batch, so it is fine to hold on the driver.
+        """
+        if self._audit_rows is None:
+            self._audit_rows = self.audit().select("batch_id", "writer").collect()
+        return self._audit_rows
+
     def committed_batches(self) -> list[int]:
-        """Ids of committed batches (a small list: one per load batch)."""
-        return sorted(r[0] for r in self.audit().select("batch_id").distinct().collect())
+        """Ids of committed batches."""
+        return sorted({r[0] for r in self._audit_summary()})
 
     def seed_table(self, table: str) -> DataFrame | None:
         """A seed table read in place, checked against its declared schema."""
@@ -203,6 +213,7 @@ class Warehouse:
         self.spark.createDataFrame(row, AUDIT_FILE).coalesce(1).write.mode("overwrite").parquet(
             f"{self.path('batch_audit')}/batch_id={batch_id}"
         )
+        self._audit_rows = None
 
     def writers(self) -> set[str]:
-        return {r[0] for r in self.audit().select("writer").distinct().collect() if r[0] is not None}
+        return {r[1] for r in self._audit_summary() if r[1] is not None}
