@@ -92,3 +92,26 @@ def feed_payloads(feed: DataFrame, order: list, max_rows: int = 20) -> DataFrame
         F.size("_items").alias("row_count"),
         F.to_json(F.transform("_items", lambda item: item["_row"]), {"ignoreNullFields": "false"}).alias("body"),
     )
+
+
+# ---- Reference SQL (DuckDB) stating what the feed queries above return ------
+
+_FEED_SELECT = """
+SELECT {extra} c.name AS coin_name, c.symbol, f.current_price, f.market_cap, f.volume,
+       coalesce(f.price_change_1h, 0.0) AS price_change_1h,
+       coalesce(f.price_change_24h, 0.0) AS price_change_24h,
+       coalesce(f.price_change_7d, 0.0) AS price_change_7d,
+       m.trend, m.volatility_level, strftime(f.recorded_at, '%Y-%m-%d %H:%M:%S') AS recorded_at
+FROM fact_prices f
+JOIN dim_coin c ON f.coin_key = c.coin_key
+JOIN dim_market m ON f.market_key = m.market_key
+"""
+
+LATEST_PRICES_SQL = _FEED_SELECT.format(extra="") + "ORDER BY f.recorded_at DESC, f.fact_id DESC LIMIT 20"
+
+FEED_PROJECTION_SQL = _FEED_SELECT.format(extra="f.fact_id,")
+
+COIN_TICKER_SQL = (
+    _FEED_SELECT.format(extra="f.fact_id,")
+    + "WHERE c.coin_id = 'bitcoin' ORDER BY f.recorded_at DESC, f.fact_id DESC LIMIT 20"
+)

@@ -89,9 +89,20 @@ def session_high_low(view: DataFrame) -> DataFrame:
     )
 
 
-def intraday_trend(view: DataFrame, bucket: str = "1 hour") -> DataFrame:
-    """Mean and last price per coin and time bucket of the stored recorded_at."""
-    bucketed = view.withColumn("_bucket", F.window("recorded_at", bucket).start)
+def bucket_start(ts, seconds: int):
+    """Start of the fixed-width bucket (aligned to the epoch) holding a zone-less time; null stays null."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    width = seconds * 1_000_000
+    micros = F.timestamp_diff("MICROSECOND", epoch, ts)
+    return F.timestamp_add("MICROSECOND", F.floor(micros / F.lit(width)) * F.lit(width), epoch)
+
+
+def intraday_trend(view: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Mean and last price per coin and time bucket of the stored recorded_at.
+
+    A fact with no recorded_at falls in a null bucket rather than being dropped.
+    """
+    bucketed = view.withColumn("_bucket", bucket_start(F.col("recorded_at"), bucket_seconds))
     return bucketed.groupBy("coin_id", F.col("_bucket").alias("bucket_start")).agg(
         F.avg("current_price").alias("mean_price"),
         F.max(F.struct("recorded_at", "fact_id", "current_price"))["current_price"].alias("last_price"),
@@ -183,3 +194,88 @@ def live_ticker(view: DataFrame) -> DataFrame:
         *[F.col(f"_n.{m}").alias(m) for m in schemas.MEASURES],
         F.col("_n.recorded_at").alias("recorded_at"),
     )
+
+
+# ---- Reference SQL (DuckDB) stating what the measures above return ----------
+
+STAR_VIEW_SQL = """
+SELECT f.fact_id, f.coin_key, c.coin_id, c.symbol, c.name, d.full_date, d.day_name, d.is_weekend,
+       t.hour, t.trading_session, m.market_cap_rank, m.market_cap_category,
+       f.current_price, f.market_cap, f.volume, f.price_change_1h, f.price_change_24h,
+       f.price_change_7d, f.recorded_at
+FROM fact_prices f
+JOIN dim_coin c ON f.coin_key = c.coin_key
+JOIN dim_date d ON f.date_key = d.date_key
+JOIN dim_time t ON f.time_key = t.time_key
+JOIN dim_market m ON f.market_key = m.market_key
+"""
+
+_DASHBOARD = f"WITH star AS ({STAR_VIEW_SQL}), v AS (SELECT * FROM star WHERE coin_id IS NOT NULL)\n"
+
+SESSION_HIGH_LOW_SQL = _DASHBOARD + """
+SELECT coin_id, full_date, trading_session, max(current_price) AS high_price,
+       min(current_price) AS low_price, count(*) AS ticks
+FROM v GROUP BY coin_id, full_date, trading_session
+"""
+
+INTRADAY_TREND_SQL = _DASHBOARD + """
+, r AS (SELECT *, date_trunc('hour', recorded_at) AS bucket_start FROM v)
+, n AS (SELECT *, row_number() OVER (PARTITION BY coin_id, bucket_start
+                                     ORDER BY recorded_at DESC, fact_id DESC) AS rn FROM r)
+SELECT coin_id, bucket_start, avg(current_price) AS mean_price,
+       max(CASE WHEN rn = 1 THEN current_price END) AS last_price, count(*) AS ticks
+FROM n GROUP BY coin_id, bucket_start
+"""
+
+RETURNS_DISTRIBUTION_SQL = _DASHBOARD + """
+, b AS (SELECT coin_id, floor(price_change_24h / 1.0) AS k FROM v WHERE price_change_24h IS NOT NULL)
+SELECT coin_id, CAST(k * 1.0 AS DOUBLE) AS bin_low, CAST((k + 1) * 1.0 AS DOUBLE) AS bin_high, count(*) AS ticks
+FROM b GROUP BY coin_id, k
+"""
+
+VOLUME_BY_SESSION_SQL = _DASHBOARD + """
+SELECT coin_id, trading_session, sum(CAST(volume AS DECIMAL(38,0))) AS total_volume,
+       CASE WHEN count(volume) = 0 THEN NULL
+            ELSE CAST(sum(CAST(volume AS DECIMAL(38,0))) AS DOUBLE) / count(volume) END AS mean_volume,
+       count(*) AS ticks
+FROM v GROUP BY coin_id, trading_session
+"""
+
+SENTIMENT_INDEX_SQL = _DASHBOARD + """
+SELECT coin_id, count(price_change_24h) AS known,
+       count(*) FILTER (WHERE price_change_24h > 0) AS positive,
+       CASE WHEN count(price_change_24h) = 0 THEN NULL
+            ELSE 100.0 * count(*) FILTER (WHERE price_change_24h > 0) / count(price_change_24h) END AS sentiment,
+       avg(price_change_24h) AS mean_change_24h
+FROM v GROUP BY coin_id
+"""
+
+MARKET_SENTIMENT_SQL = f"WITH star AS ({STAR_VIEW_SQL})\n" + """
+SELECT count(price_change_24h) AS known,
+       count(*) FILTER (WHERE price_change_24h > 0) AS positive,
+       CASE WHEN count(price_change_24h) = 0 THEN NULL
+            ELSE 100.0 * count(*) FILTER (WHERE price_change_24h > 0) / count(price_change_24h) END AS sentiment,
+       avg(price_change_24h) AS mean_change_24h
+FROM star
+"""
+
+LIVE_TICKER_SQL = _DASHBOARD + """
+, n AS (SELECT *, row_number() OVER (PARTITION BY coin_id ORDER BY recorded_at DESC, fact_id DESC) AS rn FROM v)
+SELECT coin_id, name, symbol, fact_id, current_price, market_cap, volume, price_change_1h,
+       price_change_24h, price_change_7d, recorded_at
+FROM n WHERE rn = 1
+"""
+
+ORPHAN_FACTS_SQL = """
+SELECT fact_id, 'coin' AS dimension, coin_key AS missing_key FROM fact_prices
+WHERE coin_key IS NOT NULL AND coin_key NOT IN (SELECT coin_key FROM dim_coin WHERE coin_key IS NOT NULL)
+UNION ALL
+SELECT fact_id, 'date', date_key FROM fact_prices
+WHERE date_key IS NOT NULL AND date_key NOT IN (SELECT date_key FROM dim_date WHERE date_key IS NOT NULL)
+UNION ALL
+SELECT fact_id, 'time', time_key FROM fact_prices
+WHERE time_key IS NOT NULL AND time_key NOT IN (SELECT time_key FROM dim_time WHERE time_key IS NOT NULL)
+UNION ALL
+SELECT fact_id, 'market', market_key FROM fact_prices
+WHERE market_key IS NOT NULL AND market_key NOT IN (SELECT market_key FROM dim_market WHERE market_key IS NOT NULL)
+"""

@@ -1,3 +1,21 @@
-"""SQL over the same tables that states what several jobs return."""
+"""Reference SQL of the jobs whose results plain SQL can state, by job name.
 
-QUERIES: dict[str, str] = {}
+Each statement runs in DuckDB over views named after the tables.
+"""
+
+from tickhouse.operators import feed, reports
+
+QUERIES: dict[str, str] = {
+    "star_view": reports.STAR_VIEW_SQL,
+    "session_high_low": reports.SESSION_HIGH_LOW_SQL,
+    "intraday_trend": reports.INTRADAY_TREND_SQL,
+    "returns_distribution": reports.RETURNS_DISTRIBUTION_SQL,
+    "volume_by_session": reports.VOLUME_BY_SESSION_SQL,
+    "sentiment_index": reports.SENTIMENT_INDEX_SQL,
+    "market_sentiment": reports.MARKET_SENTIMENT_SQL,
+    "live_ticker": reports.LIVE_TICKER_SQL,
+    "orphan_facts": reports.ORPHAN_FACTS_SQL,
+    "latest_prices": feed.LATEST_PRICES_SQL,
+    "feed_projection": feed.FEED_PROJECTION_SQL,
+    "coin_ticker": feed.COIN_TICKER_SQL,
+}
