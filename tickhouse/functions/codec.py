@@ -7,7 +7,7 @@ keep their values, and the message is flagged.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,25 +62,32 @@ def parse_tick_json(text: Column) -> Column:
     return F.from_json(text, _TICK_WITH_CORRUPT, JSON_OPTIONS)
 
 
-def decoded_fields(text: Column, parsed: Column) -> list[Column]:
-    """The ten typed tick fields plus ``is_object`` and ``flagged``.
+def object_flag(text: Column, parsed: Column) -> Column:
+    """True when the text is one JSON object.
 
-    ``is_object`` is true when the text is one JSON object; ``flagged`` when
-    the text is null, empty or not an object, or a field had the wrong kind.
-    Fields of a non-object are all null.
+    Only an all-null parse that was flagged is ambiguous (a non-object, or an
+    object whose every field had the wrong kind); only those are parsed again.
     """
     all_null = None
     for name in schemas.TICK_NAMES:
         cond = parsed[name].isNull()
         all_null = cond if all_null is None else (all_null & cond)
-    # Only an all-null parse that was flagged is ambiguous (a non-object, or
-    # an object whose every field had the wrong kind); probe those alone.
-    is_object = (
+    return (
         F.when(parsed.isNull(), F.lit(False))
         .when(parsed[_CORRUPT].isNull(), F.lit(True))
         .when(~all_null, F.lit(True))
         .otherwise(is_json_object(text))
     )
+
+
+def decoded_fields(text: Column, parsed: Column, is_object: Column) -> list[Column]:
+    """The ten typed tick fields plus ``is_object`` and ``flagged``.
+
+    ``is_object`` is the column of ``object_flag``, projected beforehand so
+    the fields refer to it instead of repeating it. ``flagged`` is true when
+    the text is null, empty or not an object, or a field had the wrong kind.
+    Fields of a non-object are all null.
+    """
     fields = []
     quoted_non_finite = F.lit(False)
     for name in schemas.TICK_NAMES:
@@ -95,6 +102,21 @@ def decoded_fields(text: Column, parsed: Column) -> list[Column]:
     return fields + [is_object.alias("is_object"), flagged.alias("flagged")]
 
 
+def decode_value(df: DataFrame, text_col: str, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus the decoded fields, ``is_object`` and ``flagged`` of a text column.
+
+    Three projections: the parse, the object flag, then the fields, so the
+    parser runs once per message.
+    """
+    parsed = df.select(*keep, text_col, parse_tick_json(F.col(text_col)).alias("_parsed"))
+    flagged = parsed.select(
+        *keep, text_col, "_parsed", object_flag(F.col(text_col), F.col("_parsed")).alias("_is_object")
+    )
+    return flagged.select(
+        *keep, *decoded_fields(F.col(text_col), F.col("_parsed"), F.col("_is_object"))
+    )
+
+
 def encode_tick_value(ticks_cols: dict[str, Column]) -> Column:
     """UTF-8 JSON bytes of a tick with all ten fields, nulls written out.
 

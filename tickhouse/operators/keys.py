@@ -75,3 +75,29 @@ def number_rows(
     return numbered.withColumn(name, F.lit(first).cast("long") + F.col("_before") + F.col("_local")).drop(
         "_part", "_local", "_before"
     )
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows read from a few large splits over every core before CPU-heavy per-row work.
+
+    A no-op when the input already has at least ``min_partitions`` splits
+    (default: the session's parallelism), which is the usual case for a
+    topic or table made of many files; otherwise a round-robin repartition,
+    which cannot skew.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
+def fence(df: DataFrame) -> DataFrame:
+    """Stop later filters from being pushed into the projections that built ``df``.
+
+    Catalyst pushes a filter below a projection by substituting the projected
+    expressions into the condition; for columns derived from a JSON parse that
+    would copy the parser into the filter and run it again. A filter on the
+    output of a generator cannot move below it, so the rows pass through a
+    one-element ``inline``, which is cheap and keeps every column as it is.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))

@@ -14,6 +14,7 @@ from tickhouse.functions import codec
 from tickhouse.functions.calendar import calendar_columns, time_of_day_columns, trading_session
 from tickhouse.functions.clock import local_wall_clock, parse_iso_instant, utc_wall_clock
 from tickhouse.functions.market import market_columns, market_rank
+from tickhouse.operators.keys import fence, spread
 
 # Longest valid text fields, in Unicode code points.
 MAX_COIN_ID_CHARS = 50
@@ -62,7 +63,7 @@ def check_messages(envelopes: DataFrame, keep: list[str] | None = None) -> DataF
     tick). ``keep`` names extra envelope columns to carry through.
     """
     keep = keep or []
-    base = envelopes.select(
+    base = spread(envelopes).select(
         "partition",
         "offset",
         "timestamp",
@@ -71,20 +72,11 @@ def check_messages(envelopes: DataFrame, keep: list[str] | None = None) -> DataF
         codec.utf8_text(F.col("key")).alias("key_text"),
         codec.utf8_text(F.col("value")).alias("value_text"),
     )
-    parsed = base.withColumn("_parsed", codec.parse_tick_json(F.col("value_text")))
-    decoded = parsed.select(
-        "partition",
-        "offset",
-        "timestamp",
-        "key",
-        *keep,
-        "key_text",
-        "value_text",
-        *codec.decoded_fields(F.col("value_text"), F.col("_parsed")),
-    )
+    carried = ["partition", "offset", "timestamp", "key", *keep, "key_text", "value_text"]
+    decoded = codec.decode_value(base, "value_text", carried)
     instant = parse_iso_instant(F.col("recorded_at"))
     fields = {name: F.col(name) for name in schemas.TICK_NAMES}
-    return decoded.select(
+    checked = decoded.select(
         "partition",
         "offset",
         "timestamp",
@@ -97,6 +89,8 @@ def check_messages(envelopes: DataFrame, keep: list[str] | None = None) -> DataF
         utc_wall_clock(instant).alias("event_time"),
         reject_reason(fields, F.col("is_object"), instant).alias("reason"),
     )
+    # Filters on reason must not be pushed into the parse.
+    return fence(checked)
 
 
 def decode_ticks(envelopes: DataFrame) -> DataFrame:
@@ -127,15 +121,13 @@ def reject_bad_ticks(envelopes: DataFrame) -> DataFrame:
 def message_view(envelopes: DataFrame) -> DataFrame:
     """Debug view: position, readable key, coin name and price of every message."""
     text = codec.utf8_text(F.col("value"))
-    parsed = envelopes.select(
+    base = spread(envelopes).select(
         "partition",
         "offset",
         codec.key_label(F.col("key")).alias("key_text"),
         text.alias("_text"),
-    ).withColumn("_parsed", codec.parse_tick_json(F.col("_text")))
-    decoded = parsed.select(
-        "partition", "offset", "key_text", *codec.decoded_fields(F.col("_text"), F.col("_parsed"))
     )
+    decoded = codec.decode_value(base, "_text", ["partition", "offset", "key_text"])
     return decoded.select(
         "partition", "offset", "key_text", F.col("name").alias("coin_name"), "current_price"
     )

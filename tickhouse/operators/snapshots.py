@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from tickhouse import schemas
 from tickhouse.functions import codec
-from tickhouse.operators.keys import number_rows
+from tickhouse.operators.keys import fence, number_rows, spread
 
 OK_STATUS = 200
 # Coins the producer publishes to the tick topic.
@@ -40,13 +40,13 @@ def with_parsed_body(responses: DataFrame) -> DataFrame:
     (record texts, only for bodies that quote a decimal field)."""
     body = F.col("body")
     typed = F.when(_starts_as_array(body), F.from_json(body, T.ArrayType(schemas.API_RECORD), _OPTIONS))
-    parsed = responses.withColumn("_records", typed)
+    parsed = spread(responses).withColumn("_records", typed)
     quoted = None
     for name in _DECIMAL_FIELDS:
         cond = body.rlike('"' + name + r'"\s*:\s*"')
         quoted = cond if quoted is None else (quoted | cond)
     as_text = F.from_json(body, T.ArrayType(T.StringType()), _OPTIONS)
-    return parsed.withColumns(
+    with_flags = parsed.withColumns(
         {
             # Only a body that starts as an array but fails the typed parse
             # (e.g. an array of non-objects) needs the second parse.
@@ -56,6 +56,8 @@ def with_parsed_body(responses: DataFrame) -> DataFrame:
             "_texts": F.when(F.col("_records").isNotNull() & quoted, as_text),
         }
     )
+    # Filters on the parsed columns must not be pushed into the parse.
+    return fence(with_flags)
 
 
 def snapshot_rejects(responses: DataFrame) -> DataFrame:

@@ -49,13 +49,13 @@ def published_ticks(topic_messages: DataFrame) -> DataFrame:
     """Published messages decoded back into ticks with their response id and position."""
     header = F.map_from_entries("headers")
     text = codec.utf8_text(F.col("value"))
-    parsed = topic_messages.select(
+    base = topic_messages.select(
         header["response_id"].cast("string").cast("long").alias("response_id"),
         header["position"].cast("string").cast("int").alias("position"),
         codec.utf8_text(F.col("key")).alias("key"),
         text.alias("_text"),
-    ).withColumn("_parsed", codec.parse_tick_json(F.col("_text")))
-    decoded = parsed.select("response_id", "position", "key", *codec.decoded_fields(F.col("_text"), F.col("_parsed")))
+    )
+    decoded = codec.decode_value(base, "_text", ["response_id", "position", "key"])
     return decoded.select(
         "response_id",
         "position",

@@ -129,7 +129,7 @@ class Warehouse:
         One small row per load batch, so it is fine to hold on the driver.
         """
         if self._audit_rows is None:
-            self._audit_rows = self.audit().select("batch_id", "writer").collect()
+            self._audit_rows = self.audit().select("batch_id", "writer", "max_fact_id").collect()
         return self._audit_rows
 
     def committed_batches(self) -> list[int]:
@@ -180,18 +180,22 @@ class Warehouse:
             out = out.unionByName(part)
         return out
 
-    def max_fact_id(self, before: int | None = None) -> int:
-        """Highest fact id, from the seed's id column and the committed audit rows."""
+    def max_fact_id(self, before: int | None = None, seed_max: int | None = None) -> int:
+        """Highest fact id, from the seed's id column and the committed audit rows.
+
+        ``seed_max`` passes the seed's highest id when the caller already has it.
+        """
         best = 0
-        seed = self.seed_table("fact_prices")
-        if seed is not None:
-            value = seed.agg(F.max("fact_id")).first()[0]
-            best = max(best, int(value or 0))
-        audit = self.audit()
-        if before is not None:
-            audit = audit.where(F.col("batch_id") < before)
-        value = audit.agg(F.max("max_fact_id")).first()[0]
-        return max(best, int(value or 0))
+        if seed_max is not None:
+            best = seed_max
+        else:
+            seed = self.seed_table("fact_prices")
+            if seed is not None:
+                best = int(seed.agg(F.max("fact_id")).first()[0] or 0)
+        for batch_id, _, top in self._audit_summary():
+            if (before is None or batch_id < before) and top is not None:
+                best = max(best, int(top))
+        return best
 
     # ---- writing -------------------------------------------------------
     def write_batch(self, table: str, df: DataFrame, batch_id: int) -> None:
