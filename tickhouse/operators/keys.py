@@ -80,11 +80,13 @@ def number_rows(
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread rows read from a few large splits over every core before CPU-heavy per-row work.
 
-    A no-op when the input already has at least ``min_partitions`` splits
-    (default: the session's parallelism), which is the usual case for a
-    topic or table made of many files; otherwise a round-robin repartition,
-    which cannot skew.
+    A no-op for a stream (it keeps its source's partitioning) and when the
+    input already has at least ``min_partitions`` splits (default: the
+    session's parallelism), which is the usual case for a topic or table made
+    of many files; otherwise a round-robin repartition, which cannot skew.
     """
+    if df.isStreaming:
+        return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
