@@ -5,6 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickhouse.functions.clock import wall_clock_time_text
+
+# English day names, Sunday first (the order of dayofweek 1-7).
+DAY_NAMES = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
+# English month names, January first.
+MONTH_NAMES = [
+    "January", "February", "March", "April", "May", "June",
+    "July", "August", "September", "October", "November", "December",
+]
+
 # Trading sessions by hour of day: [first hour, last hour], label.
 SESSIONS = [
     (0, 11, "Asia Session"),
@@ -35,8 +45,8 @@ def calendar_columns(day: Column) -> list[Column]:
         month.alias("month"),
         F.year(day).alias("year"),
         (F.floor((month - 1) / 3) + 1).cast("int").alias("quarter"),
-        F.date_format(day, "EEEE").alias("day_name"),
-        F.date_format(day, "MMMM").alias("month_name"),
+        F.element_at(F.array(*[F.lit(n) for n in DAY_NAMES]), F.dayofweek(day)).alias("day_name"),
+        F.element_at(F.array(*[F.lit(n) for n in MONTH_NAMES]), month).alias("month_name"),
         (F.weekday(day) >= 5).alias("is_weekend"),
     ]
 
@@ -45,7 +55,7 @@ def time_of_day_columns(wall_clock: Column) -> list[Column]:
     """Time-dimension attributes of a wall-clock time, fraction dropped."""
     hour = F.hour(wall_clock)
     return [
-        F.date_format(wall_clock, "HH:mm:ss").alias("full_time"),
+        wall_clock_time_text(wall_clock).alias("full_time"),
         hour.alias("hour"),
         F.minute(wall_clock).alias("minute"),
         am_pm(hour).alias("am_pm"),

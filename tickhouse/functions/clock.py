@@ -51,18 +51,27 @@ def parse_iso_instant(text: Column) -> Column:
 def iso_utc_text(instant: Column) -> Column:
     """Wire format of an instant: UTC with six fraction digits, or none when zero."""
     wall = utc_wall_clock(instant)
-    whole = F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss")
-    fraction = F.date_format(wall, "SSSSSS")
-    return F.when(
-        instant.isNotNull(),
-        F.concat(
-            whole,
-            F.when(fraction == F.lit("000000"), F.lit("")).otherwise(F.concat(F.lit("."), fraction)),
-            F.lit("+00:00"),
-        ),
-    )
+    whole = F.concat(wall_clock_date_text(wall), F.lit("T"), wall_clock_time_text(wall))
+    micros = wall_clock_micros(wall)
+    fraction = F.when(micros == 0, F.lit("")).otherwise(F.format_string(".%06d", micros))
+    return F.when(instant.isNotNull(), F.concat(whole, fraction, F.lit("+00:00")))
 
 
 def local_wall_clock(utc_wall: Column, zone: str) -> Column:
     """UTC wall-clock time shown in another zone (both zone-less)."""
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall)
+
+
+def wall_clock_date_text(ts: Column) -> Column:
+    """'yyyy-MM-dd' of a zone-less time or date, from its fields (no zone involved)."""
+    return F.format_string("%04d-%02d-%02d", F.year(ts), F.month(ts), F.dayofmonth(ts))
+
+
+def wall_clock_time_text(ts: Column) -> Column:
+    """'HH:mm:ss' of a zone-less time, fraction dropped, from its fields (no zone involved)."""
+    return F.format_string("%02d:%02d:%02d", F.hour(ts), F.minute(ts), F.second(ts))
+
+
+def wall_clock_micros(ts: Column) -> Column:
+    """Microseconds within the second of a zone-less time."""
+    return F.pmod(F.timestamp_diff("MICROSECOND", _epoch_ntz(), ts), F.lit(1_000_000))

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Format of the feed's recorded_at text.
-FEED_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+from tickhouse.functions.clock import wall_clock_date_text, wall_clock_time_text
 
 
 def zero_fill(change: Column) -> Column:
@@ -15,5 +14,5 @@ def zero_fill(change: Column) -> Column:
 
 
 def feed_time(recorded_at: Column) -> Column:
-    """Zone-less fact time as feed text, fraction dropped."""
-    return F.date_format(recorded_at, FEED_TIME_FORMAT)
+    """Zone-less fact time as 'yyyy-MM-dd HH:mm:ss' feed text, fraction dropped."""
+    return F.concat_ws(" ", wall_clock_date_text(recorded_at), wall_clock_time_text(recorded_at))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,22 +81,21 @@ MEASURES = {
 def refresh_dashboard(tables: dict[str, DataFrame], out_root: str) -> DataFrame:
     """Rebuild every dashboard measure into ``out_root/<measure>``; one summary row each.
 
-    The star view is joined once and persisted, then every measure reads it.
+    Each measure plans its own scan of the facts, so Parquet reads only the
+    columns that measure needs and nothing the size of the fact table is
+    cached. The dimension sides are broadcast after their size check.
     """
     star = reports.star_view(
         tables["fact_prices"], tables["dim_coin"], tables["dim_date"], tables["dim_time"], tables["dim_market"]
     )
-    view = reports.dashboard_view(star).persist(StorageLevel.MEMORY_AND_DISK)
+    view = reports.dashboard_view(star)
     spark = star.sparkSession
     summary = []
-    try:
-        for name, measure in MEASURES.items():
-            path = f"{out_root.rstrip('/')}/{name}"
-            measure(view).write.mode("overwrite").parquet(path)
-            rows = spark.read.parquet(path).count()
-            summary.append((name, path, rows))
-    finally:
-        view.unpersist()
+    for name, measure in MEASURES.items():
+        path = f"{out_root.rstrip('/')}/{name}"
+        measure(star if name == "market_sentiment" else view).write.mode("overwrite").parquet(path)
+        rows = spark.read.parquet(path).count()
+        summary.append((name, path, rows))
     return spark.createDataFrame(summary, "measure string, path string, rows bigint")
 
 
