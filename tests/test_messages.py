@@ -48,3 +48,30 @@ def test_every_message_is_valid_or_rejected(spark, data_root):
     tables_dir = f"{data_root}/odd"
     total = jobs.decode_ticks(spark, tables_dir).count()
     assert jobs.valid_ticks(spark, tables_dir).count() + jobs.reject_bad_ticks(spark, tables_dir).count() == total
+
+
+def test_reject_summary_and_late_ticks(spark, data_root, expected):
+    import datetime
+
+    import pyarrow.parquet as pq
+
+    tables_dir = f"{data_root}/sf0.01"
+    sent = {(r["partition"], r["offset"]): r["timestamp"] for r in
+            pq.read_table(f"{tables_dir}/tick_messages.parquet", columns=["partition", "offset", "timestamp"]).to_pylist()}
+    summary, keys = {}, {}
+    late = {}
+    for m in expected["sf0.01"]:
+        ts = sent[(m["partition"], m["offset"])].astimezone(datetime.timezone.utc)
+        day = ts.date()
+        if m["reason"]:
+            group = (m["reason"], day)
+            summary[group] = summary.get(group, 0) + 1
+            keys.setdefault(group, set()).add(m["key"])
+        else:
+            lag = (ts.replace(tzinfo=None) - m["event_time"]).total_seconds()
+            ticks, n_late, top = late.get((m["coin_id"], day), (0, 0, None))
+            late[(m["coin_id"], day)] = (ticks + 1, n_late + (lag > 300), lag if top is None else max(top, lag))
+    want = [(r, d, n, len({k for k in keys[(r, d)] if k is not None})) for (r, d), n in summary.items()]
+    assert_same_rows(jobs.reject_summary(spark, tables_dir).collect(), want, "reject_summary")
+    want_late = [(c, d, t, n, top) for (c, d), (t, n, top) in late.items()]
+    assert_same_rows(jobs.late_ticks(spark, tables_dir).collect(), want_late, "late_ticks")

@@ -84,6 +84,14 @@ def key_partition_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return messages.key_partition_check(_topic(spark, tables_dir))
 
 
+def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return messages.reject_summary(_topic(spark, tables_dir))
+
+
+def late_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return messages.late_ticks(_topic(spark, tables_dir))
+
+
 def load_clock(spark: SparkSession, tables_dir: str) -> DataFrame:
     return messages.load_clock(_valid(spark, tables_dir), LOCAL_ZONE)
 

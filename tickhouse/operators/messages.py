@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tickhouse import schemas
 from tickhouse.functions import codec
 from tickhouse.functions.calendar import calendar_columns, time_of_day_columns, trading_session
-from tickhouse.functions.clock import local_wall_clock, parse_iso_instant, utc_wall_clock
+from tickhouse.functions.clock import local_wall_clock, parse_iso_instant, utc_date, utc_wall_clock
 from tickhouse.functions.market import market_columns, market_rank
 from tickhouse.operators.keys import fence, spread
 
@@ -198,3 +198,36 @@ def market_attributes(ticks: DataFrame) -> DataFrame:
     """Market profile of every distinct coin id among valid ticks."""
     coins = ticks.select("coin_id").distinct()
     return coins.select("coin_id", *market_columns(market_rank(F.col("coin_id"))))
+
+
+# Ticks sent more than this many seconds after their event time count as late.
+LATE_AFTER_SECONDS = 300
+
+
+def reject_summary(envelopes: DataFrame) -> DataFrame:
+    """Rejected messages per reason and UTC send date, with the distinct keys involved."""
+    checked = check_messages(envelopes).where(F.col("reason").isNotNull())
+    dated = checked.select("reason", utc_date(F.col("timestamp")).alias("send_date"), "key")
+    # Pre-aggregate per key first, so a hot key is one row per task before the final count.
+    per_key = dated.groupBy("reason", "send_date", "key").agg(F.count(F.lit(1)).alias("_n"))
+    return per_key.groupBy("reason", "send_date").agg(
+        F.sum("_n").alias("messages"),
+        F.count("key").alias("distinct_keys"),
+    )
+
+
+def late_ticks(envelopes: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """Per coin and UTC send date: valid ticks, late ones and the largest lag in seconds.
+
+    A tick is late when it was sent more than ``late_after_seconds`` after its
+    own event time; a negative lag (sent before its event time) is not late.
+    """
+    checked = check_messages(envelopes).where(F.col("reason").isNull())
+    sent = utc_wall_clock(F.col("timestamp"))
+    lag = F.timestamp_diff("MICROSECOND", F.col("event_time"), sent) / F.lit(1_000_000.0)
+    timed = checked.select("coin_id", utc_date(F.col("timestamp")).alias("send_date"), lag.alias("_lag"))
+    return timed.groupBy("coin_id", "send_date").agg(
+        F.count(F.lit(1)).alias("ticks"),
+        F.count_if(F.col("_lag") > late_after_seconds).alias("late"),
+        F.max("_lag").alias("max_lag_seconds"),
+    )
