@@ -168,3 +168,17 @@ def test_backfill_second_run_loads_nothing(spark, data_root):
     quarantined = wh.read("quarantine").count()
     assert quarantined == first.rejected
     assert wh.read("fact_prices", lineage=True, include_seed=False).where(F.col("batch_id") == 0).count() == first.inserted
+
+
+def test_load_clock_stamps_every_fact_with_the_batch_time(spark):
+    stamp = datetime.datetime(2025, 1, 4, 23, 30, 15, 250000)
+    # Made-up ticks: one with an unreadable recorded_at, which the load clock does not need.
+    values = [_tick("bitcoin", "Bitcoin", "2024-03-31T11:59:59+00:00"), _tick("solana", "Solana", "unknown")]
+    rows = [(b"k", v.encode(), "t", 0, i, datetime.datetime(2025, 1, 4)) for i, v in enumerate(values)]
+    wh = Warehouse(spark, new_folder(spark, "test-load-clock"))
+    result = load.load_messages(wh, spark.createDataFrame(rows, schemas.ENVELOPE), 0, "w", load_time=stamp)
+    assert (result.received, result.rejected, result.inserted) == (2, 0, 2)
+    assert {r["recorded_at"] for r in wh.read("fact_prices").collect()} == {stamp}
+    assert [r["full_date"] for r in wh.read("dim_date").collect()] == [stamp.date()]
+    hours = wh.read("dim_time").collect()
+    assert [(r["hour"], r["full_time"], r["trading_session"]) for r in hours] == [(23, "23:30:15", "US Session")]
