@@ -136,3 +136,14 @@ def test_calendar_attributes(spark):
 def test_decode_schema(spark):
     df = messages.decode_ticks(_topic(spark, ["{}"]))
     assert [f.dataType for f in df.schema.fields][3:] == [t for _, t in schemas.TICK_FIELDS] + [T.BooleanType()]
+
+
+def test_wall_clock_text_keeps_null(spark):
+    from pyspark.sql import functions as F
+
+    from tickhouse.functions.clock import iso_utc_text
+    from tickhouse.functions.feed import feed_time
+
+    df = spark.createDataFrame([(None, None)], "ntz timestamp_ntz, ltz timestamp")
+    row = df.select(feed_time(F.col("ntz")).alias("f"), iso_utc_text(F.col("ltz")).alias("w")).first()
+    assert row["f"] is None and row["w"] is None

@@ -63,13 +63,13 @@ def local_wall_clock(utc_wall: Column, zone: str) -> Column:
 
 
 def wall_clock_date_text(ts: Column) -> Column:
-    """'yyyy-MM-dd' of a zone-less time or date, from its fields (no zone involved)."""
-    return F.format_string("%04d-%02d-%02d", F.year(ts), F.month(ts), F.dayofmonth(ts))
+    """'yyyy-MM-dd' of a zone-less time or date, from its fields (no zone involved); null stays null."""
+    return F.when(ts.isNotNull(), F.format_string("%04d-%02d-%02d", F.year(ts), F.month(ts), F.dayofmonth(ts)))
 
 
 def wall_clock_time_text(ts: Column) -> Column:
-    """'HH:mm:ss' of a zone-less time, fraction dropped, from its fields (no zone involved)."""
-    return F.format_string("%02d:%02d:%02d", F.hour(ts), F.minute(ts), F.second(ts))
+    """'HH:mm:ss' of a zone-less time, fraction dropped, from its fields (no zone involved); null stays null."""
+    return F.when(ts.isNotNull(), F.format_string("%02d:%02d:%02d", F.hour(ts), F.minute(ts), F.second(ts)))
 
 
 def wall_clock_micros(ts: Column) -> Column:

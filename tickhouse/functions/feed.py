@@ -15,4 +15,4 @@ def zero_fill(change: Column) -> Column:
 
 def feed_time(recorded_at: Column) -> Column:
     """Zone-less fact time as 'yyyy-MM-dd HH:mm:ss' feed text, fraction dropped."""
-    return F.concat_ws(" ", wall_clock_date_text(recorded_at), wall_clock_time_text(recorded_at))
+    return F.concat(wall_clock_date_text(recorded_at), F.lit(" "), wall_clock_time_text(recorded_at))
