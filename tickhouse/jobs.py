@@ -61,58 +61,72 @@ def _normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every topic message with its ten typed tick fields and whether anything was unreadable."""
     return messages.decode_ticks(_topic(spark, tables_dir))
 
 
 def reject_bad_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic messages that must not load, each with the first reject reason that applies."""
     return messages.reject_bad_ticks(_topic(spark, tables_dir))
 
 
 def valid_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed, valid ticks ready to load, each with its own UTC event time."""
     return _valid(spark, tables_dir)
 
 
 def message_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Debug replay of the topic: position, readable key, coin name and price of every message."""
     return messages.message_view(_topic(spark, tables_dir))
 
 
 def partition_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages and offset range per topic partition and key."""
     return messages.partition_profile(_topic(spark, tables_dir))
 
 
 def key_partition_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys found in more than one topic partition; no rows when routing holds."""
     return messages.key_partition_check(_topic(spark, tables_dir))
 
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected messages per reason and UTC send date, for watching the topic's data quality."""
     return messages.reject_summary(_topic(spark, tables_dir))
 
 
 def late_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per coin and UTC send date, how many valid ticks arrived late and the largest lag."""
     return messages.late_ticks(_topic(spark, tables_dir))
 
 
 def load_clock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each valid tick's wall-clock time, date, hour and trading session in the local zone."""
     return messages.load_clock(_valid(spark, tables_dir), LOCAL_ZONE)
 
 
 def calendar_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar attributes of every UTC date with valid ticks, as the date dimension stores them."""
     return messages.tick_dates(_valid(spark, tables_dir))
 
 
 def time_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time-of-day attributes of each valid tick, as the time dimension stores them."""
     return messages.tick_time_attributes(_valid(spark, tables_dir))
 
 
 def trading_session_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid ticks per trading session of their UTC hour."""
     return messages.trading_session_counts(_valid(spark, tables_dir))
 
 
 def market_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Market profile of every coin: fixed rank, cap category and placeholder labels."""
     return messages.market_attributes(_valid(spark, tables_dir))
 
 
 def first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Symbol, name, time and position of each coin's first valid tick, and its tick count."""
     firsts = dimensions.first_seen(_valid(spark, tables_dir), "coin_id", ["symbol", "name"])
     return firsts.select(
         "coin_id",
@@ -126,11 +140,13 @@ def first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def new_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coins of valid ticks that the coin dimension does not hold yet, with their first and last time."""
     t = _warehouse_tables(spark, tables_dir)
     return dimensions.new_members(_valid(spark, tables_dir), t["dim_coin"])
 
 
 def resolve_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Existing dimension keys of each valid tick by coin, date, hour and rank."""
     t = _warehouse_tables(spark, tables_dir)
     keyed = dimensions.resolve_keys(_valid(spark, tables_dir), t)
     return keyed.select("partition", "offset", "coin_key", "date_key", "time_key", "market_key")
@@ -143,18 +159,22 @@ def _upsert(spark: SparkSession, tables_dir: str, table: str, upsert) -> DataFra
 
 
 def upsert_dim_coin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The coin dimension after inserting the topic's new coins (first symbol and name win)."""
     return _upsert(spark, tables_dir, "dim_coin", dimensions.upsert_coins)
 
 
 def upsert_dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The date dimension after inserting the topic's new UTC dates."""
     return _upsert(spark, tables_dir, "dim_date", dimensions.upsert_dates)
 
 
 def upsert_dim_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The time dimension after inserting the topic's new hours (first time seen in each)."""
     return _upsert(spark, tables_dir, "dim_time", dimensions.upsert_hours)
 
 
 def upsert_dim_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The market dimension after inserting the topic's new ranks."""
     return _upsert(spark, tables_dir, "dim_market", dimensions.upsert_markets)
 
 
@@ -211,6 +231,7 @@ def fact_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def batch_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the topic as batch 0 into a seeded warehouse; its audit row (received, rejected, inserted)."""
     wh = _fresh_warehouse(spark, tables_dir)
     load.load_messages(wh, _topic(spark, tables_dir), 0, "backfill")
     return wh.audit().select(*[f.name for f in schemas.BATCH_AUDIT.fields])
@@ -256,73 +277,89 @@ def warehouse_read(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def star_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every fact joined to its four dimensions: the model the dashboard reads."""
     t = _warehouse_tables(spark, tables_dir)
     return reports.star_view(t["fact_prices"], t["dim_coin"], t["dim_date"], t["dim_time"], t["dim_market"])
 
 
 def orphan_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facts whose non-null foreign keys match no dimension row."""
     t = _warehouse_tables(spark, tables_dir)
     return reports.orphan_facts(t["fact_prices"], t["dim_coin"], t["dim_date"], t["dim_time"], t["dim_market"])
 
 
 def session_high_low(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Highest and lowest price and tick count per coin, date and trading session."""
     return reports.session_high_low(_dashboard(spark, tables_dir))
 
 
 def intraday_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and last price per coin and hour."""
     return reports.intraday_trend(_dashboard(spark, tables_dir))
 
 
 def returns_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Histogram of the 24-hour price change per coin in one-point bins."""
     return reports.returns_distribution(_dashboard(spark, tables_dir))
 
 
 def returns_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quartiles and 5%/95% tails of the 24-hour change per coin."""
     return reports.returns_quantiles(_dashboard(spark, tables_dir))
 
 
 def volume_by_session(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact total and per-tick mean of volume per coin and trading session."""
     return reports.volume_by_session(_dashboard(spark, tables_dir))
 
 
 def sentiment_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of ticks with a positive 24-hour change, and the mean change, per coin."""
     return reports.sentiment_index(_dashboard(spark, tables_dir))
 
 
 def market_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same sentiment over all joined facts together."""
     t = _warehouse_tables(spark, tables_dir)
     star = reports.star_view(t["fact_prices"], t["dim_coin"], t["dim_date"], t["dim_time"], t["dim_market"])
     return reports.market_sentiment(star)
 
 
 def live_ticker(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest fact of every coin, for the live ticker cards."""
     return reports.live_ticker(_dashboard(spark, tables_dir))
 
 
 def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild every dashboard measure into its own folder; one summary row per measure."""
     return serve.refresh_dashboard(_warehouse_tables(spark, tables_dir), new_folder(spark, "dashboard"))
 
 
 def latest_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 newest facts over all coins with coin and market labels, shaped as feed rows."""
     t = _warehouse_tables(spark, tables_dir)
     return feed.latest_prices(t["fact_prices"], t["dim_coin"], t["dim_market"])
 
 
 def feed_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every joined fact as an eleven-column feed row, null changes shown as zero."""
     t = _warehouse_tables(spark, tables_dir)
     return feed.feed_projection(t["fact_prices"], t["dim_coin"], t["dim_market"])
 
 
 def coin_ticker(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 newest facts of one coin as feed rows."""
     t = _warehouse_tables(spark, tables_dir)
     return feed.coin_ticker(t["fact_prices"], t["dim_coin"], t["dim_market"], TICKER_COIN)
 
 
 def feed_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest-prices feed as JSON array payloads for the dashboard push endpoint."""
     return serve.latest_payloads(_warehouse_tables(spark, tables_dir))
 
 
 def feed_push(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Push the feed payloads through a sender; what the sender received."""
     sender = serve.RecordingSender()
     serve.push_feed(serve.latest_payloads(_warehouse_tables(spark, tables_dir)), sender)
     return sender.received(spark)
@@ -345,37 +382,45 @@ def warehouse_jdbc_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def snapshot_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One typed row per coin record of every readable market-listing response."""
     return snapshots.snapshot_scan(tables.read_responses(spark, tables_dir))
 
 
 def snapshot_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed responses with no usable records, with the reason, once per response."""
     return snapshots.snapshot_rejects(tables.read_responses(spark, tables_dir))
 
 
 def normalize_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snapshot records renamed and typed into ten-field ticks stamped with the fetch time."""
     return _normalized(spark, tables_dir)
 
 
 def watchlist_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """INR snapshot ticks of the watched coins only."""
     ticks = _normalized(spark, tables_dir).where(F.col("vs_currency") == F.lit(produce.PRODUCER_CURRENCY))
     return snapshots.watchlist_filter(ticks).drop("vs_currency")
 
 
 def market_cap_page(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each snapshot's first page of coins ranked by market cap."""
     return snapshots.market_cap_page(_normalized(spark, tables_dir))
 
 
 def encode_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snapshot ticks as keyed UTF-8 JSON messages with every field written."""
     return snapshots.encode_ticks(_normalized(spark, tables_dir)).select("response_id", "position", "key", "value")
 
 
 def keyed_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each snapshot tick's topic partition and its place in that partition by time."""
     checkpoint_root(spark)
     routed = snapshots.keyed_routing(_normalized(spark, tables_dir))
     return routed.select("response_id", "position", "coin_id", "partition", "seq")
 
 
 def iso_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetch times written in the tick wire format and read back."""
     responses = tables.read_responses(spark, tables_dir).select("response_id", "fetched_at").dropDuplicates(
         ["response_id"]
     )
