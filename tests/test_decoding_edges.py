@@ -147,3 +147,20 @@ def test_wall_clock_text_keeps_null(spark):
     df = spark.createDataFrame([(None, None)], "ntz timestamp_ntz, ltz timestamp")
     row = df.select(feed_time(F.col("ntz")).alias("f"), iso_utc_text(F.col("ltz")).alias("w")).first()
     assert row["f"] is None and row["w"] is None
+
+
+def test_literal_frame_keeps_zone_less_times(spark):
+    from pyspark.sql import types as T
+
+    from tickhouse.sources.literal import literal_frame
+
+    stamp = datetime.datetime(2025, 3, 9, 2, 30, 0, 123456)
+    schema = T.StructType([T.StructField("t", T.TimestampNTZType()), T.StructField("n", T.LongType())])
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        rows = literal_frame(spark, [(stamp, 1), (None, None)], schema).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert [tuple(r) for r in rows] == [(stamp, 1), (None, None)]
+    assert literal_frame(spark, [], schema).count() == 0

@@ -8,10 +8,21 @@ from dataclasses import dataclass, field
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickhouse import schemas
 from tickhouse.operators import feed, reports
 from tickhouse.operators.keys import durable
+from tickhouse.sources.literal import literal_frame
+
+PAYLOAD = T.StructType(
+    [T.StructField("payload_no", T.IntegerType()), T.StructField("row_count", T.IntegerType()),
+     T.StructField("body", T.StringType())]
+)
+SUMMARY = T.StructType(
+    [T.StructField("measure", T.StringType()), T.StructField("path", T.StringType()),
+     T.StructField("rows", T.LongType())]
+)
 
 # A sender takes (payload_no, row_count, body) and returns an HTTP-like status.
 Sender = Callable[[int, int, str], int]
@@ -57,7 +68,7 @@ class RecordingSender:
         return 200
 
     def received(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame(self.received_rows, "payload_no int, row_count int, body string")
+        return literal_frame(spark, self.received_rows, PAYLOAD)
 
 
 def latest_payloads(tables: dict[str, DataFrame], n: int = 20, max_rows: int = 20) -> DataFrame:
@@ -96,7 +107,7 @@ def refresh_dashboard(tables: dict[str, DataFrame], out_root: str) -> DataFrame:
         measure(star if name == "market_sentiment" else view).write.mode("overwrite").parquet(path)
         rows = spark.read.parquet(path).count()
         summary.append((name, path, rows))
-    return spark.createDataFrame(summary, "measure string, path string, rows bigint")
+    return literal_frame(spark, summary, SUMMARY)
 
 
 @dataclass

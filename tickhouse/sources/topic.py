@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickhouse import schemas
+from tickhouse.sources.literal import literal_frame
 
 HEADERS = T.ArrayType(
     T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.BinaryType())])
@@ -69,7 +70,7 @@ class FileTopic:
             return spark.read.schema(schema).parquet(self.path)
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-                return spark.createDataFrame([], schema)
+                return literal_frame(spark, [], schema)
             raise
 
     def stream(self, spark: SparkSession, max_files_per_trigger: int | None = None) -> DataFrame:

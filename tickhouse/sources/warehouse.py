@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickhouse import schemas
+from tickhouse.sources.literal import literal_frame
 
 DIMENSIONS = ["dim_coin", "dim_date", "dim_time", "dim_market"]
 
@@ -120,7 +121,7 @@ class Warehouse:
         df = self._read_batches("batch_audit", None)
         if df is None:
             schema = T.StructType(list(AUDIT_FILE.fields) + [T.StructField("batch_id", T.LongType())])
-            return self.spark.createDataFrame([], schema)
+            return literal_frame(self.spark, [], schema)
         return df
 
     def _audit_summary(self) -> list:
@@ -174,7 +175,7 @@ class Warehouse:
                 parts.append(batches.select(*columns, *extra))
         if not parts:
             empty = T.StructType(list(declared.fields) + [T.StructField(n, _LINEAGE_TYPES[n]) for n in extra])
-            return self.spark.createDataFrame([], empty)
+            return literal_frame(self.spark, [], empty)
         out = parts[0]
         for part in parts[1:]:
             out = out.unionByName(part)
@@ -214,7 +215,7 @@ class Warehouse:
     def commit(self, batch_id: int, received: int, rejected: int, inserted: int, max_fact_id: int, writer: str) -> None:
         """Write the audit row last: from now on the batch is visible."""
         row = [(received, rejected, inserted, max_fact_id, writer)]
-        self.spark.createDataFrame(row, AUDIT_FILE).coalesce(1).write.mode("overwrite").parquet(
+        literal_frame(self.spark, row, AUDIT_FILE).coalesce(1).write.mode("overwrite").parquet(
             f"{self.path('batch_audit')}/batch_id={batch_id}"
         )
         self._audit_rows = None

@@ -19,6 +19,7 @@ from tickhouse import schemas
 from tickhouse.operators import feed
 from tickhouse.plans import serve
 from tickhouse.plans.load import BatchResult
+from tickhouse.sources.literal import literal_frame
 from tickhouse.sources.warehouse import Warehouse
 
 FEED_ROW = T.StructType(
@@ -66,11 +67,11 @@ class FeedRefresher:
                 F.col("batch_id") == F.lit(result.batch_id)
             )
             fresh = self._labelled(new.select(*[f.name for f in schemas.FACT_PRICES.fields]))
-            previous = spark.createDataFrame(self.kept, _KEPT)
+            previous = literal_frame(spark, self.kept, _KEPT)
             candidates = fresh.select(*_KEPT.names).unionByName(previous)
         top = candidates.orderBy(F.col("_ts").desc(), F.col("fact_id").desc()).limit(self.n)
         self.kept = top.select(*_KEPT.names).collect()
-        rows = spark.createDataFrame(self.kept, _KEPT)
+        rows = literal_frame(spark, self.kept, _KEPT)
         payloads = feed.feed_payloads(rows, [F.col("_ts").desc(), F.col("fact_id").desc()], self.max_rows)
         self.pushes += 1
         serve.push_feed(payloads, self.send)
@@ -79,7 +80,7 @@ class FeedRefresher:
 def pushed_feed(spark: SparkSession, body: str | None) -> DataFrame:
     """Feed rows of one pushed JSON body, in pushed order."""
     if body is None:
-        return spark.createDataFrame([], FEED_ROW)
-    one = spark.createDataFrame([(body,)], "body string")
+        return literal_frame(spark, [], FEED_ROW)
+    one = literal_frame(spark, [(body,)], T.StructType([T.StructField("body", T.StringType())]))
     parsed = one.select(F.posexplode(F.from_json("body", T.ArrayType(FEED_ROW))).alias("_pos", "_row"))
     return parsed.orderBy("_pos").select("_row.*")
