@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -90,7 +91,9 @@ MEASURES = {
 
 
 def refresh_dashboard(tables: dict[str, DataFrame], out_root: str) -> DataFrame:
-    """Rebuild every dashboard measure into ``out_root/<measure>``; one summary row each.
+    """Rebuild every dashboard measure into ``out_root/<measure>/refresh=<id>``; one summary row each.
+
+    Every refresh writes new folders, so earlier refreshes stay readable.
 
     Each measure plans its own scan of the facts, so Parquet reads only the
     columns that measure needs and nothing the size of the fact table is
@@ -101,10 +104,11 @@ def refresh_dashboard(tables: dict[str, DataFrame], out_root: str) -> DataFrame:
     )
     view = reports.dashboard_view(star)
     spark = star.sparkSession
+    refresh = "r" + uuid.uuid4().hex
     summary = []
     for name, measure in MEASURES.items():
-        path = f"{out_root.rstrip('/')}/{name}"
-        measure(star if name == "market_sentiment" else view).write.mode("overwrite").parquet(path)
+        path = f"{out_root.rstrip('/')}/{name}/refresh={refresh}"
+        measure(star if name == "market_sentiment" else view).write.mode("errorifexists").parquet(path)
         rows = spark.read.parquet(path).count()
         summary.append((name, path, rows))
     return literal_frame(spark, summary, SUMMARY)

@@ -1,18 +1,18 @@
 """The star-schema warehouse as Parquet tables with a batch commit protocol.
 
-Layout under ``root``::
+Layout under ``root`` (``A`` is a fresh id for every attempt at a batch)::
 
-    dim_coin/batch_id=N/...            new coin rows of load batch N
-    dim_date/batch_id=N/...            (likewise for dim_date, dim_time, dim_market)
-    fact_prices/batch_id=N/fact_date=D/...   new facts of batch N, split by UTC date
-    quarantine/batch_id=N/...          rejected messages with their reason
-    consumed/batch_id=N/...            source positions the batch consumed
-    batch_audit/batch_id=N/...         one audit row, written last
+    dim_coin/batch_id=N/attempt=A/...            new coin rows of load batch N
+    dim_date/batch_id=N/attempt=A/...            (likewise for dim_date, dim_time, dim_market)
+    fact_prices/batch_id=N/attempt=A/fact_date=D/...   new facts, split by UTC date
+    quarantine/batch_id=N/attempt=A/...          rejected messages with their reason
+    consumed/batch_id=N/attempt=A/...            source positions the batch consumed
+    batch_audit/batch_id=N/attempt=A/...         one audit row, written last
 
-A batch becomes visible only when its audit row exists, so a batch that
-fails part-way is invisible and its retry simply overwrites its own
-``batch_id=N`` folders. Readers filter on committed batch ids, which Spark
-turns into partition pruning.
+A batch becomes visible only when an audit row names its attempt, so an
+attempt that fails part-way stays invisible and a retry writes a new
+attempt beside it; nothing is ever overwritten or deleted. Readers keep only
+committed attempts, which Spark turns into partition pruning.
 
 Tables written earlier by another loader can be attached as a read-only
 *seed*: they are read in place and unioned with the committed batches.
@@ -20,6 +20,7 @@ Tables written earlier by another loader can be attached as a read-only
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -100,9 +101,14 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/{table}"
 
     # ---- reading -------------------------------------------------------
-    def _read_batches(self, table: str, batch_ids: list[int] | None) -> DataFrame | None:
+    @staticmethod
+    def new_attempt() -> str:
+        """A fresh attempt id (letters first, so it is never read as a number)."""
+        return "a" + uuid.uuid4().hex
+
+    def _read_batches(self, table: str, attempts: list[str] | None) -> DataFrame | None:
         file_schema = _FILE_SCHEMAS[table]
-        partition_cols = [T.StructField("batch_id", T.LongType())]
+        partition_cols = [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())]
         if table == "fact_prices":
             partition_cols.append(T.StructField("fact_date", T.DateType()))
         full = T.StructType(list(file_schema.fields) + partition_cols)
@@ -112,31 +118,39 @@ class Warehouse:
             if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
                 return None
             raise
-        if batch_ids is not None:
-            df = df.where(F.col("batch_id").isin(batch_ids))
+        if attempts is not None:
+            df = df.where(F.col("attempt").isin(attempts))
         return df
 
     def audit(self) -> DataFrame:
-        """Audit rows of committed batches."""
+        """Audit rows of committed batches (the first committed attempt of each)."""
         df = self._read_batches("batch_audit", None)
         if df is None:
-            schema = T.StructType(list(AUDIT_FILE.fields) + [T.StructField("batch_id", T.LongType())])
+            schema = T.StructType(
+                list(AUDIT_FILE.fields)
+                + [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())]
+            )
             return literal_frame(self.spark, [], schema)
-        return df
+        first = df.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+        return df.join(first, ["batch_id", "attempt"])
 
     def _audit_summary(self) -> list:
-        """(batch_id, writer) of every committed batch, read once until the next commit.
+        """(batch_id, writer, max_fact_id, attempt) of every committed batch, read once until the next commit.
 
         One small row per load batch, so it is fine to hold on the driver.
         """
         if self._audit_rows is None:
-            self._audit_rows = self.audit().select("batch_id", "writer", "max_fact_id").collect()
+            self._audit_rows = self.audit().select("batch_id", "writer", "max_fact_id", "attempt").collect()
         return self._audit_rows
 
     def committed_batches(self) -> list[int]:
         """Ids of committed batches."""
         return sorted({r[0] for r in self._audit_summary()})
 
+    def committed_attempts(self, before: int | None = None) -> list[str]:
+        """Attempt ids whose rows are visible (those of batches before ``before`` only, when given)."""
+        return sorted(r[3] for r in self._audit_summary() if before is None or r[0] < before)
+
     def seed_table(self, table: str) -> DataFrame | None:
         """A seed table read in place, checked against its declared schema."""
         path = self.seed.get(table)
@@ -166,9 +180,7 @@ class Warehouse:
         if seed is not None:
             seed = seed.select(*columns, *[F.lit(None).cast(_LINEAGE_TYPES[n]).alias(n) for n in extra])
             parts.append(seed)
-        committed = self.committed_batches()
-        if before is not None:
-            committed = [b for b in committed if b < before]
+        committed = self.committed_attempts(before)
         if committed:
             batches = self._read_batches(table, committed)
             if batches is not None:
@@ -193,30 +205,32 @@ class Warehouse:
             seed = self.seed_table("fact_prices")
             if seed is not None:
                 best = int(seed.agg(F.max("fact_id")).first()[0] or 0)
-        for batch_id, _, top in self._audit_summary():
+        for batch_id, _, top, _ in self._audit_summary():
             if (before is None or batch_id < before) and top is not None:
                 best = max(best, int(top))
         return best
 
     # ---- writing -------------------------------------------------------
-    def write_batch(self, table: str, df: DataFrame, batch_id: int) -> None:
-        """Overwrite this batch's folder of a table (idempotent on retry)."""
+    def write_batch(self, table: str, df: DataFrame, batch_id: int, attempt: str) -> None:
+        """Write this attempt's rows of a table into a folder of their own."""
         file_schema = _FILE_SCHEMAS[table]
         have = set(df.columns)
         cols = [
             (F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)
             for f in file_schema.fields
         ]
-        writer = df.select(*cols, *(["fact_date"] if table == "fact_prices" else [])).write.mode("overwrite")
+        writer = df.select(*cols, *(["fact_date"] if table == "fact_prices" else [])).write.mode("errorifexists")
         if table == "fact_prices":
             writer = writer.partitionBy("fact_date")
-        writer.parquet(f"{self.path(table)}/batch_id={batch_id}")
+        writer.parquet(f"{self.path(table)}/batch_id={batch_id}/attempt={attempt}")
 
-    def commit(self, batch_id: int, received: int, rejected: int, inserted: int, max_fact_id: int, writer: str) -> None:
-        """Write the audit row last: from now on the batch is visible."""
+    def commit(
+        self, batch_id: int, attempt: str, received: int, rejected: int, inserted: int, max_fact_id: int, writer: str
+    ) -> None:
+        """Write the audit row last: from now on the batch's attempt is visible."""
         row = [(received, rejected, inserted, max_fact_id, writer)]
-        literal_frame(self.spark, row, AUDIT_FILE).coalesce(1).write.mode("overwrite").parquet(
-            f"{self.path('batch_audit')}/batch_id={batch_id}"
+        literal_frame(self.spark, row, AUDIT_FILE).coalesce(1).write.mode("errorifexists").parquet(
+            f"{self.path('batch_audit')}/batch_id={batch_id}/attempt={attempt}"
         )
         self._audit_rows = None
 
