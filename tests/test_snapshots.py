@@ -108,3 +108,33 @@ def test_flattening_edge_bodies(spark):
     reasons = {r["response_id"]: r["reason"] for r in snapshots.snapshot_rejects(df).collect()}
     assert reasons == {2: "unparseable", 3: "unparseable", 4: "http_error", 6: "unparseable", 7: "http_error",
                        8: "unparseable"}
+
+
+def test_published_messages_decode_to_the_watched_ticks(spark, data_root):
+    from tickhouse.plans import produce
+    from tickhouse.plans.workspace import new_folder
+    from tickhouse.sources import tables
+    from tickhouse.sources.topic import FileTopic
+
+    tables_dir = f"{data_root}/sf0.1"
+    topic = FileTopic(new_folder(spark, "test-topic"))
+    produce.publish_snapshots(tables.read_responses(spark, tables_dir), topic, new_folder(spark, "test-rejects"))
+    published = produce.published_ticks(topic.read(spark, headers=True)).collect()
+    watched = jobs.watchlist_filter(spark, tables_dir).collect()
+    assert_same_rows([(r["response_id"], r["position"], *list(r)[3:]) for r in published],
+                     [tuple(r) for r in watched], "published")
+    assert all(r["key"] == r["coin_id"] for r in published)
+    messages_ = topic.read(spark).collect()
+    parts = {}
+    for m in messages_:
+        parts.setdefault(m["key"], set()).add(m["partition"])
+    assert parts.get(b"bitcoin", {0}) == {0} and parts.get(b"ethereum", {1}) == {1}
+    by_partition = {}
+    for r, m in zip(sorted(published, key=lambda r: (r["response_id"], r["position"])),
+                    sorted(topic.read(spark, headers=True).collect(),
+                           key=lambda m: (int(dict(m["headers"])["response_id"]), int(dict(m["headers"])["position"])))):
+        by_partition.setdefault(m["partition"], []).append((m["offset"], r["recorded_at"], r["coin_id"]))
+    for rows in by_partition.values():
+        rows.sort()
+        assert [o for o, _, _ in rows] == list(range(len(rows)))
+        assert [(t, c) for _, t, c in rows] == sorted((t, c) for _, t, c in rows)
