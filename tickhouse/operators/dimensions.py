@@ -19,7 +19,8 @@ from pyspark.sql import types as T
 from tickhouse import schemas
 from tickhouse.functions.calendar import calendar_columns, time_of_day_columns
 from tickhouse.functions.market import market_columns, market_rank
-from tickhouse.operators.keys import number_rows, with_size_check
+from tickhouse.operators.execution import with_size_check
+from tickhouse.operators.keys import number_rows
 from tickhouse.operators.messages import MESSAGE_ORDER
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickhouse import schemas
 from tickhouse.functions.feed import feed_time, zero_fill
-from tickhouse.operators.keys import with_size_check
+from tickhouse.operators.execution import with_size_check
 
 _CHANGES = ["price_change_1h", "price_change_24h", "price_change_7d"]
 

@@ -1,4 +1,4 @@
-"""Surrogate keys in a total order, and joins against size-checked small sides.
+"""Surrogate keys in a total order.
 
 ``number_rows`` gives consecutive integers to rows in a total order without
 moving every row into one task: rows are range-partitioned on the order (so a
@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 # Row count at or below which a set is numbered inside one task.
 SMALL_SET_ROWS = 100_000
-# Rows a broadcast side may hold; larger sides are joined by shuffle instead.
-BROADCAST_MAX_ROWS = 2_000_000
 
 
 def durable(df: DataFrame) -> DataFrame:
@@ -27,18 +25,6 @@ def durable(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def with_size_check(
-    small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, known_rows: int | None = None
-) -> DataFrame:
-    """Hint a broadcast only for a side of at most ``max_rows`` rows; larger sides stay shuffled.
-
-    ``known_rows`` is an upper bound already established by the caller;
-    without it the side is counted (stopping at ``max_rows + 1``).
-    """
-    rows = known_rows if known_rows is not None else small.limit(max_rows + 1).count()
-    return F.broadcast(small) if rows <= max_rows else small
-
-
 def number_rows(
     df: DataFrame,
     order: list[str],
@@ -75,31 +61,3 @@ def number_rows(
     return numbered.withColumn(name, F.lit(first).cast("long") + F.col("_before") + F.col("_local")).drop(
         "_part", "_local", "_before"
     )
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows read from a few large splits over every core before CPU-heavy per-row work.
-
-    A no-op for a stream (it keeps its source's partitioning) and when the
-    input already has at least ``min_partitions`` splits (default: the
-    session's parallelism), which is the usual case for a topic or table made
-    of many files; otherwise a round-robin repartition, which cannot skew.
-    """
-    if df.isStreaming:
-        return df
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
-def fence(df: DataFrame) -> DataFrame:
-    """Stop later filters from being pushed into the projections that built ``df``.
-
-    Catalyst pushes a filter below a projection by substituting the projected
-    expressions into the condition; for columns derived from a JSON parse that
-    would copy the parser into the filter and run it again. A filter on the
-    output of a generator cannot move below it, so the rows pass through a
-    one-element ``inline``, which is cheap and keeps every column as it is.
-    """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))

@@ -14,7 +14,7 @@ from tickhouse.functions import codec
 from tickhouse.functions.calendar import calendar_columns, time_of_day_columns, trading_session
 from tickhouse.functions.clock import local_wall_clock, parse_iso_instant, utc_date, utc_wall_clock
 from tickhouse.functions.market import market_columns, market_rank
-from tickhouse.operators.keys import fence, spread
+from tickhouse.operators.execution import fence, spread
 
 # Longest valid text fields, in Unicode code points.
 MAX_COIN_ID_CHARS = 50

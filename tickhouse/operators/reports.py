@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickhouse import schemas
-from tickhouse.operators.keys import with_size_check
+from tickhouse.operators.execution import with_size_check
 
 # Percentiles reported by the returns quantile summary.
 QUANTILES = [0.05, 0.25, 0.5, 0.75, 0.95]

@@ -10,13 +10,14 @@ whole bodies.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickhouse import schemas
 from tickhouse.functions import codec
-from tickhouse.operators.keys import fence, number_rows, spread
+from tickhouse.operators.execution import fence, spread
+from tickhouse.operators.keys import number_rows
 
 OK_STATUS = 200
 # Coins the producer publishes to the tick topic.
@@ -128,8 +129,6 @@ def watchlist_filter(ticks: DataFrame, coins: list[str] | None = None) -> DataFr
 
 def market_cap_page(ticks: DataFrame, per_page: int = 100, page: int = 1) -> DataFrame:
     """One page of each snapshot ranked by market cap (nulls last, ties by coin id, position)."""
-    from pyspark.sql import Window
-
     # A response holds at most a few hundred records: a bounded window per response.
     window = Window.partitionBy("response_id").orderBy(
         F.col("market_cap").desc_nulls_last(), F.col("coin_id").asc_nulls_last(), F.col("position").asc()
