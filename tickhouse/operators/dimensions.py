@@ -135,6 +135,33 @@ def absent_members(
     return absent_from(firsts, dim, spec.lookup, dim_rows)
 
 
+def first_seen_all(ticks: DataFrame, order: list[str]) -> DataFrame:
+    """First tick of every lookup value of all four dimensions, in one aggregation.
+
+    Grouping sets share one pass and one shuffle over the ticks; ``_set``
+    (the grouping id) tells which dimension a row belongs to. Each value's
+    first tick is the ``min`` of a struct led by the order, a partial
+    aggregate, so a hot coin shrinks to one row per task before the shuffle.
+    """
+    carried = sorted({c for spec in SPECS.values() for c in spec.carried if c not in order})
+    lookups = [spec.lookup for spec in SPECS.values()]
+    values = ticks.select(
+        *order, *carried, *[spec.lookup_value().alias(spec.lookup) for spec in SPECS.values() if spec.lookup not in order]
+    )
+    return values.groupingSets([[lookup] for lookup in lookups], *lookups).agg(
+        F.min(F.struct(*order, *carried)).alias("_first"), F.grouping_id().alias("_set")
+    )
+
+
+def firsts_of(spec: DimensionSpec, grouped: DataFrame, order: list[str]) -> DataFrame:
+    """The rows of ``first_seen_all`` that belong to one dimension, shaped like ``first_seen``."""
+    lookups = [s.lookup for s in SPECS.values()]
+    mine = sum(1 << (len(lookups) - 1 - i) for i, lookup in enumerate(lookups) if lookup != spec.lookup)
+    carried = [c for c in spec.carried if c not in order]
+    rows = grouped.where((F.col("_set") == F.lit(mine)) & F.col(spec.lookup).isNotNull())
+    return rows.select(spec.lookup, *[F.col("_first")[c].alias(c) for c in order + carried])
+
+
 def key_members(
     spec: DimensionSpec, absent: DataFrame, order: list[str], first_key: int, known_rows: int | None = None
 ) -> DataFrame:
