@@ -1,6 +1,7 @@
 """Encoding ticks as messages and decoding them back loses nothing."""
 
 import datetime
+import math
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,7 +11,7 @@ from tickhouse import schemas
 from tickhouse.operators import messages, snapshots
 
 _text = st.one_of(st.none(), st.text(min_size=1, max_size=12))
-_double = st.one_of(st.none(), st.floats(allow_nan=False, allow_infinity=False, width=64))
+_double = st.one_of(st.none(), st.floats(allow_nan=True, allow_infinity=True, width=64))
 _long = st.one_of(st.none(), st.integers(min_value=-(2**63), max_value=2**63 - 1))
 _instant = st.datetimes(
     min_value=datetime.datetime(1971, 1, 1), max_value=datetime.datetime(2200, 1, 1),
@@ -21,7 +22,7 @@ _tick = st.tuples(
 )
 
 
-@settings(max_examples=4, deadline=None)
+@settings(max_examples=6, deadline=None)
 @given(st.lists(_tick, min_size=1, max_size=40))
 def test_encode_then_decode_is_lossless(spark, ticks):
     rows = [(i, 1, *t) for i, t in enumerate(ticks)]
@@ -37,5 +38,10 @@ def test_encode_then_decode_is_lossless(spark, ticks):
     for i, t in enumerate(ticks):
         got = decoded[i]
         assert got["key_text"] == t[0] and got["flagged"] is False
-        assert tuple(got[n] for n in schemas.TICK_NAMES[:9]) == t[:9]
+        for name, want in zip(schemas.TICK_NAMES[:9], t[:9]):
+            value = got[name]
+            if isinstance(want, float) and math.isnan(want):
+                assert isinstance(value, float) and math.isnan(value), name
+            else:
+                assert value == want, name
         assert got["event_time"] == t[9].replace(tzinfo=None)

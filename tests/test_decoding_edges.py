@@ -51,6 +51,8 @@ def test_decoding_table(spark):
         '{"coin_id":"","recorded_at":"2025-03-02T10:00:00Z"}',
         b'{"coin_id":"a","recorded_at":"2025-03-02T10:00:00\xff\xfe"}',
         '{"coin_id":" a ","price_change_7d":-Infinity,"recorded_at":"2025-03-02T10:00:00Z"}',
+        '{"coin_id":"a","recorded_at":"2025-03-02T10:00:00Z"} trailing',
+        ' \n {"coin_id":"a","recorded_at":"2025-03-02T10:00:00Z"}\t ',
     ]
     checked = _by_offset(messages.check_messages(_topic(spark, values)))
     expect_reason = {
@@ -58,6 +60,7 @@ def test_decoding_table(spark):
         8: "malformed", 9: "malformed", 10: "malformed", 11: "missing_coin_id", 12: "malformed",
         13: None, 14: "missing_coin_id", 15: "too_long", 16: "too_long", 17: None, 18: "bad_timestamp",
         19: "bad_timestamp", 20: None, 21: "missing_coin_id", 22: "bad_timestamp", 23: "non_finite",
+        24: "malformed", 25: None,
     }
     for offset, why in expect_reason.items():
         assert checked[offset]["reason"] == why, (offset, values[offset], checked[offset]["reason"])

@@ -25,6 +25,10 @@ _TICK_WITH_CORRUPT = T.StructType(list(schemas.TICK_WIRE.fields) + [T.StructFiel
 # not one JSON object.
 _OBJECT_PROBE = T.StructType([T.StructField("probe", T.StringType()), T.StructField(_CORRUPT, T.StringType())])
 _DOUBLE_FIELDS = [name for name, dtype in schemas.TICK_FIELDS if isinstance(dtype, T.DoubleType)]
+# Whitespace allowed around a JSON value: space, tab, line feed, carriage return.
+_JSON_WHITESPACE = " \t\n\r"
+# A non-finite double as Spark's JSON writer quotes it, to be written bare.
+_QUOTED_NON_FINITE = '"(' + "|".join(_DOUBLE_FIELDS) + ')":"(NaN|Infinity|-Infinity)"'
 
 
 def utf8_text(raw: Column) -> Column:
@@ -72,12 +76,17 @@ def object_flag(text: Column, parsed: Column) -> Column:
     for name in schemas.TICK_NAMES:
         cond = parsed[name].isNull()
         all_null = cond if all_null is None else (all_null & cond)
-    return (
+    # The parser stops after the first value, so text after the object's
+    # closing brace ('{...} junk') is caught by its outer shape.
+    trimmed = F.btrim(text, F.lit(_JSON_WHITESPACE))
+    shaped = trimmed.startswith("{") & trimmed.endswith("}")
+    parsed_object = (
         F.when(parsed.isNull(), F.lit(False))
         .when(parsed[_CORRUPT].isNull(), F.lit(True))
         .when(~all_null, F.lit(True))
         .otherwise(is_json_object(text))
     )
+    return parsed_object & F.coalesce(shaped, F.lit(False))
 
 
 def decoded_fields(text: Column, parsed: Column, is_object: Column) -> list[Column]:
@@ -128,7 +137,13 @@ def encode_tick_value(ticks_cols: dict[str, Column]) -> Column:
         if name == "recorded_at":
             col = iso_utc_text(col)
         cols.append(col.cast(dtype).alias(name))
-    return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).cast("binary")
+    text = F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
+    non_finite = F.lit(False)
+    for name in _DOUBLE_FIELDS:
+        non_finite = non_finite | F.coalesce(_is_non_finite(ticks_cols[name].cast("double")), F.lit(False))
+    # NaN and infinities go out as bare literals, which the decoder reads as numbers.
+    text = F.when(non_finite, F.regexp_replace(text, _QUOTED_NON_FINITE, '"$1":$2')).otherwise(text)
+    return text.cast("binary")
 
 
 def encode_key(coin_id: Column) -> Column:
