@@ -34,9 +34,7 @@ TICKER_COIN = "bitcoin"
 
 def _warehouse_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """The given warehouse tables, each checked against its declared schema."""
-    checkpoint_root(spark)
-    wh = tables.seeded_warehouse(spark, tables_dir, root=new_folder(spark, "unused"))
-    return {name: wh.seed_table(name) for name in tables.WAREHOUSE_TABLES}
+    return tables.warehouse_tables(spark, tables_dir)
 
 
 def _topic(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickhouse import schemas
-from tickhouse.sources.warehouse import Warehouse
+from tickhouse.sources.warehouse import Warehouse, read_checked
 
 WAREHOUSE_TABLES = ["dim_coin", "dim_date", "dim_time", "dim_market", "fact_prices"]
 
@@ -30,6 +30,11 @@ def read_responses(spark: SparkSession, tables_dir: str, name: str = "api_respon
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schemas.API_RESPONSE.fields])
 
 
+def warehouse_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The five warehouse tables in ``tables_dir``, each checked against its declared schema."""
+    return {name: read_checked(spark, table_path(tables_dir, name), name) for name in WAREHOUSE_TABLES}
+
+
 def seeded_warehouse(spark: SparkSession, tables_dir: str, root: str) -> Warehouse:
     """A warehouse at ``root`` that starts from the tables in ``tables_dir``."""
     return Warehouse(spark, root, {name: table_path(tables_dir, name) for name in WAREHOUSE_TABLES})

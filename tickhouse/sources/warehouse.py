@@ -75,6 +75,13 @@ def check_schema(actual: T.StructType, declared: T.StructType, table: str) -> No
         raise SchemaMismatch(f"{table}: " + "; ".join(problems))
 
 
+def read_checked(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """A warehouse table's Parquet files, failing unless they have the declared columns and types."""
+    df = spark.read.parquet(path)
+    check_schema(df.schema, schemas.WAREHOUSE[table], table)
+    return df
+
+
 def _fact_file_schema() -> T.StructType:
     return T.StructType(list(schemas.FACT_PRICES.fields) + list(schemas.FACT_LINEAGE.fields))
 
@@ -156,10 +163,7 @@ class Warehouse:
         path = self.seed.get(table)
         if path is None:
             return None
-        declared = schemas.WAREHOUSE[table]
-        df = self.spark.read.parquet(path)
-        check_schema(df.schema, declared, table)
-        return df
+        return read_checked(self.spark, path, table)
 
     def read(
         self, table: str, lineage: bool = False, before: int | None = None, include_seed: bool = True
