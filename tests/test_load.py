@@ -182,3 +182,18 @@ def test_load_clock_stamps_every_fact_with_the_batch_time(spark):
     assert [r["full_date"] for r in wh.read("dim_date").collect()] == [stamp.date()]
     hours = wh.read("dim_time").collect()
     assert [(r["hour"], r["full_time"], r["trading_session"]) for r in hours] == [(23, "23:30:15", "US Session")]
+
+
+def test_reading_a_table_with_the_wrong_types_fails(spark, data_root):
+    from tickhouse.plans.workspace import new_folder
+    from tickhouse.sources.warehouse import SchemaMismatch, read_checked
+
+    folder = new_folder(spark, "test-bad-table")
+    # Made-up dimension whose key is text instead of a 64-bit integer.
+    spark.createDataFrame([("1", 5, "Large Cap", "Medium", "Bullish")],
+                          "market_key string, market_cap_rank int, market_cap_category string, "
+                          "volatility_level string, trend string").write.parquet(folder)
+    with pytest.raises(SchemaMismatch, match="market_key"):
+        read_checked(spark, folder, "dim_market")
+    good = read_checked(spark, f"{data_root}/sf0.001/dim_market.parquet", "dim_market")
+    assert good.count() == 4
