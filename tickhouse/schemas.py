@@ -140,7 +140,7 @@ FACT_PRICES = _struct(
 )
 
 # Where a loaded fact came from. Facts written by this engine carry these
-# nullable columns; facts of an older loader have none of them.
+# nullable columns; facts written by another loader have none of them.
 FACT_LINEAGE = _struct(
     [
         ("msg_partition", T.IntegerType()),

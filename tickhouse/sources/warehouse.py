@@ -97,7 +97,7 @@ _FILE_SCHEMAS = {
 
 @dataclass
 class Warehouse:
-    """A warehouse root folder, optionally seeded with tables of an older loader."""
+    """A warehouse root folder, optionally seeded with tables written by another loader."""
 
     spark: SparkSession
     root: str
