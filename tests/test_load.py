@@ -134,7 +134,8 @@ def test_two_batches_into_an_empty_warehouse(spark):
     assert {r["market_cap_rank"]: r["market_cap_category"] for r in wh.read("dim_market").collect()} == {
         3: "Mid Cap", 1: "Large Cap", 2: "Large Cap", 99: "Mid Cap"}
     before = {t: sorted(map(tuple, wh.read(t).collect())) for t in ["dim_coin", "dim_date", "dim_time", "fact_prices"]}
-    assert load.load_messages(wh, frames[1], 1, "test") is None
+    replay = load.load_messages(wh, frames[1], 1, "test")
+    assert replay.replayed and (replay.received, replay.inserted, replay.max_fact_id) == (3, 3, 7)
     empty = spark.createDataFrame([], schemas.ENVELOPE)
     assert load.load_messages(wh, empty, 2, "test") is None
     after = {t: sorted(map(tuple, wh.read(t).collect())) for t in before}

@@ -142,12 +142,16 @@ class Warehouse:
         return df.join(first, ["batch_id", "attempt"])
 
     def _audit_summary(self) -> list:
-        """(batch_id, writer, max_fact_id, attempt) of every committed batch, read once until the next commit.
+        """(batch_id, writer, max_fact_id, attempt, received, rejected, inserted) of every committed batch.
+
+        Read once until the next commit.
 
         One small row per load batch, so it is fine to hold on the driver.
         """
         if self._audit_rows is None:
-            self._audit_rows = self.audit().select("batch_id", "writer", "max_fact_id", "attempt").collect()
+            self._audit_rows = self.audit().select(
+                "batch_id", "writer", "max_fact_id", "attempt", "received", "rejected", "inserted"
+            ).collect()
         return self._audit_rows
 
     def committed_batches(self) -> list[int]:
@@ -209,7 +213,7 @@ class Warehouse:
             seed = self.seed_table("fact_prices")
             if seed is not None:
                 best = int(seed.agg(F.max("fact_id")).first()[0] or 0)
-        for batch_id, _, top, _ in self._audit_summary():
+        for batch_id, _, top, *_ in self._audit_summary():
             if (before is None or batch_id < before) and top is not None:
                 best = max(best, int(top))
         return best
@@ -238,5 +242,9 @@ class Warehouse:
         )
         self._audit_rows = None
 
+    def committed_row(self, batch_id: int):
+        """The audit summary row of a committed batch, or None."""
+        return next((r for r in self._audit_summary() if r[0] == batch_id), None)
+
     def writers(self) -> set[str]:
         return {r[1] for r in self._audit_summary() if r[1] is not None}
