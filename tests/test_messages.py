@@ -75,3 +75,21 @@ def test_reject_summary_and_late_ticks(spark, data_root, expected):
     assert_same_rows(jobs.reject_summary(spark, tables_dir).collect(), want, "reject_summary")
     want_late = [(c, d, t, n, top) for (c, d), (t, n, top) in late.items()]
     assert_same_rows(jobs.late_ticks(spark, tables_dir).collect(), want_late, "late_ticks")
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_price_gaps(spark, data_root, expected, scale):
+    ticks = {}
+    for m in expected[scale]:
+        if m["reason"] is None:
+            ticks.setdefault(m["coin_id"], []).append((m["event_time"], m["partition"], m["offset"]))
+    want = []
+    for coin, rows in ticks.items():
+        rows.sort()
+        for (before, _, _), (after, _, _) in zip(rows, rows[1:]):
+            seconds = (after - before).total_seconds()
+            if seconds > 3600:
+                want.append((coin, before, after, seconds))
+    got = jobs.price_gaps(spark, f"{data_root}/{scale}").collect()
+    assert want
+    assert_same_rows(got, want, "price_gaps")

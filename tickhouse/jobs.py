@@ -98,6 +98,12 @@ def late_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return messages.late_ticks(_topic(spark, tables_dir))
 
 
+def price_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consecutive valid ticks of one coin more than an hour apart (feed outages per coin)."""
+    checkpoint_root(spark)
+    return messages.price_gaps(_valid(spark, tables_dir))
+
+
 def load_clock(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each valid tick's wall-clock time, date, hour and trading session in the local zone."""
     return messages.load_clock(_valid(spark, tables_dir), LOCAL_ZONE)

@@ -15,6 +15,7 @@ from tickhouse.functions.calendar import calendar_columns, time_of_day_columns,
 from tickhouse.functions.clock import local_wall_clock, parse_iso_instant, utc_date, utc_wall_clock
 from tickhouse.functions.market import market_columns, market_rank
 from tickhouse.operators.execution import fence, spread
+from tickhouse.operators.keys import number_rows
 
 # Longest valid text fields, in Unicode code points.
 MAX_COIN_ID_CHARS = 50
@@ -231,3 +232,27 @@ def late_ticks(envelopes: DataFrame, late_after_seconds: int = LATE_AFTER_SECOND
         F.count_if(F.col("_lag") > late_after_seconds).alias("late"),
         F.max("_lag").alias("max_lag_seconds"),
     )
+
+
+# Consecutive ticks of a coin further apart than this count as a gap.
+GAP_AFTER_SECONDS = 3600
+
+
+def price_gaps(ticks: DataFrame, gap_after_seconds: int = GAP_AFTER_SECONDS) -> DataFrame:
+    """Pairs of consecutive valid ticks of one coin more than ``gap_after_seconds`` apart.
+
+    Ticks are numbered in (coin_id, event_time, partition, offset) order with
+    the distributed numbering, and each tick is joined to the one numbered
+    just before it: an equi-join on a unique number, so a coin holding a third
+    of all ticks is spread like any other and no pairs within a coin are formed.
+    """
+    order = ["coin_id", *MESSAGE_ORDER]
+    numbered = number_rows(ticks.select(*order), order, 1, "_n", small_rows=None)
+    previous = numbered.select(
+        (F.col("_n") + 1).alias("_n"), F.col("coin_id").alias("_coin"), F.col("event_time").alias("gap_start")
+    )
+    pairs = numbered.join(previous, "_n").where(F.col("coin_id") == F.col("_coin"))
+    seconds = F.timestamp_diff("MICROSECOND", F.col("gap_start"), F.col("event_time")) / F.lit(1_000_000.0)
+    return pairs.select(
+        "coin_id", "gap_start", F.col("event_time").alias("gap_end"), seconds.alias("gap_seconds")
+    ).where(F.col("gap_seconds") > gap_after_seconds)
