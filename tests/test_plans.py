@@ -74,3 +74,12 @@ def test_small_numbering_matches_distributed(spark):
     small = {(r["k"], r["id"]): r["n"] for r in keys.number_rows(df, ["k", "id"], 10, "n").collect()}
     big = {(r["k"], r["id"]): r["n"] for r in keys.number_rows(df, ["k", "id"], 10, "n", small_rows=None).collect()}
     assert small == big and sorted(small.values()) == list(range(10, 510))
+
+
+def test_price_gaps_joins_by_number_without_a_window_over_ticks(spark, data_root):
+    text = plan_text(jobs.price_gaps(spark, f"{data_root}/sf0.01"))
+    tree = text.split("\n\n")[0]
+    # Every window is the prefix sum over one row per range partition (its _rows counts).
+    windows = [block for block in text.split("\n\n(") if re.match(r"\d+\) Window", block)]
+    assert windows and all("_rows" in block for block in windows)
+    assert "CartesianProduct" not in tree and "BroadcastNestedLoopJoin" not in tree
