@@ -138,3 +138,33 @@ def test_published_messages_decode_to_the_watched_ticks(spark, data_root):
         rows.sort()
         assert [o for o, _, _ in rows] == list(range(len(rows)))
         assert [(t, c) for _, t, c in rows] == sorted((t, c) for _, t, c in rows)
+
+
+def test_snapshot_vs_topic_matches_plain_rules(spark, data_root):
+    from tests import bruteforce
+
+    tables_dir = f"{data_root}/sf0.1"
+    snap = {}
+    for t in snapshot_rules.normalized(f"{tables_dir}/api_responses.parquet"):
+        if t[2] != "inr" or t[3] not in ("bitcoin", "ethereum", "solana"):
+            continue
+        wall = t[12].astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        key = (t[3], wall.replace(minute=0, second=0, microsecond=0))
+        order = (wall, t[0], t[1])
+        if key not in snap or order > snap[key][0]:
+            snap[key] = (order, t[6])
+    topic = {}
+    for m in bruteforce.checked_messages(f"{tables_dir}/tick_messages.parquet"):
+        if m["reason"] is None:
+            key = (m["coin_id"], m["event_time"].replace(minute=0, second=0, microsecond=0))
+            order = (m["event_time"], m["partition"], m["offset"])
+            if key not in topic or order > topic[key][0]:
+                topic[key] = (order, m["current_price"])
+    want = []
+    for key in snap.keys() & topic.keys():
+        s_price, t_price = snap[key][1], topic[key][1]
+        diff = None if s_price is None or t_price is None else t_price - s_price
+        rel = None if diff is None or s_price == 0 else diff / s_price
+        want.append((*key, s_price, t_price, diff, rel))
+    assert want
+    assert_same_rows(jobs.snapshot_vs_topic(spark, tables_dir).collect(), want, "snapshot_vs_topic")

@@ -7,7 +7,7 @@ from tickhouse import jobs
 
 ZONE_SENSITIVE = ["valid_ticks", "time_attributes", "calendar_attributes", "load_clock", "iso_timestamp",
                   "normalize_ticks", "intraday_trend", "latest_prices", "trading_session_counts", "upsert_dim_time",
-                  "upsert_dim_date", "feed_payload"]
+                  "upsert_dim_date", "feed_payload", "snapshot_vs_topic"]
 
 
 @pytest.mark.parametrize("name", ZONE_SENSITIVE)

@@ -75,3 +75,10 @@ def wall_clock_time_text(ts: Column) -> Column:
 def wall_clock_micros(ts: Column) -> Column:
     """Microseconds within the second of a zone-less time."""
     return F.pmod(F.timestamp_diff("MICROSECOND", _epoch_ntz(), ts), F.lit(1_000_000))
+
+
+def bucket_start(ts: Column, seconds: int) -> Column:
+    """Start of the fixed-width bucket (aligned to the epoch) holding a zone-less time; null stays null."""
+    width = seconds * 1_000_000
+    micros = F.timestamp_diff("MICROSECOND", _epoch_ntz(), ts)
+    return F.timestamp_add("MICROSECOND", F.floor(micros / F.lit(width)) * F.lit(width), _epoch_ntz())

@@ -432,6 +432,12 @@ def iso_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wire.withColumn("parsed", parse_iso_instant(F.col("wire")))
 
 
+def snapshot_vs_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per watched coin and UTC hour, the latest INR snapshot price against the latest topic price."""
+    return snapshots.snapshot_vs_topic(produce.watched_ticks(tables.read_responses(spark, tables_dir)),
+                                       _valid(spark, tables_dir))
+
+
 def snapshot_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish watched INR ticks to a fresh topic folder; the published messages decoded back."""
     checkpoint_root(spark)

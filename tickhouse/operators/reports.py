@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickhouse import schemas
+from tickhouse.functions.clock import bucket_start
 from tickhouse.operators.execution import with_size_check
 
 # Percentiles reported by the returns quantile summary.
@@ -89,14 +90,6 @@ def session_high_low(view: DataFrame) -> DataFrame:
     )
 
 
-def bucket_start(ts, seconds: int):
-    """Start of the fixed-width bucket (aligned to the epoch) holding a zone-less time; null stays null."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    width = seconds * 1_000_000
-    micros = F.timestamp_diff("MICROSECOND", epoch, ts)
-    return F.timestamp_add("MICROSECOND", F.floor(micros / F.lit(width)) * F.lit(width), epoch)
-
-
 def intraday_trend(view: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Mean and last price per coin and time bucket of the stored recorded_at.
 

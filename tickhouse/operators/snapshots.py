@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from tickhouse import schemas
 from tickhouse.functions import codec
+from tickhouse.functions.clock import bucket_start, utc_wall_clock
 from tickhouse.operators.execution import fence, spread
 from tickhouse.operators.keys import number_rows
 
@@ -181,3 +182,36 @@ def encode_ticks(ticks: DataFrame) -> DataFrame:
         codec.encode_key(F.col("coin_id")).alias("key"),
         codec.encode_tick_value(fields).alias("value"),
     )
+
+
+def _hour(wall_clock: Column) -> Column:
+    return bucket_start(wall_clock, 3600)
+
+
+def snapshot_vs_topic(snapshot_ticks: DataFrame, topic_ticks: DataFrame) -> DataFrame:
+    """Per coin and UTC hour seen by both sources: the latest snapshot price against the latest topic price.
+
+    ``snapshot_ticks`` are normalized snapshot ticks (``recorded_at`` is the
+    fetch instant); ``topic_ticks`` are valid topic ticks (``event_time`` is a
+    UTC wall clock). Each side is reduced to one row per coin and hour by a
+    partial aggregation before the join, so a hot coin adds one row per hour.
+    """
+    snap = snapshot_ticks.select(
+        "coin_id", utc_wall_clock(F.col("recorded_at")).alias("_t"), "response_id", "position", "current_price"
+    )
+    snap_last = snap.groupBy("coin_id", _hour(F.col("_t")).alias("hour_start")).agg(
+        F.max(F.struct("_t", "response_id", "position", "current_price"))["current_price"].alias("snapshot_price")
+    )
+    topic_last = topic_ticks.groupBy("coin_id", _hour(F.col("event_time")).alias("hour_start")).agg(
+        F.max(F.struct("event_time", "partition", "offset", "current_price"))["current_price"].alias("topic_price")
+    )
+    joined = snap_last.join(topic_last, ["coin_id", "hour_start"])
+    diff = F.col("topic_price") - F.col("snapshot_price")
+    return joined.select(
+        "coin_id",
+        "hour_start",
+        "snapshot_price",
+        "topic_price",
+        diff.alias("price_diff"),
+        F.try_divide(diff, F.when(F.col("snapshot_price") != 0, F.col("snapshot_price"))).alias("relative_diff"),
+    )
