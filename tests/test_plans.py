@@ -21,7 +21,8 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "
 
 @pytest.mark.parametrize(
     "name", ["latest_prices", "coin_ticker", "star_view", "session_high_low", "live_ticker", "valid_ticks",
-             "snapshot_scan", "returns_quantiles", "feed_projection", "orphan_facts"]
+             "snapshot_scan", "returns_quantiles", "feed_projection", "orphan_facts", "reject_summary",
+             "late_ticks", "price_gaps", "snapshot_vs_topic"]
 )
 def test_no_python_evaluation(spark, data_root, name):
     text = plan_text(getattr(jobs, name)(spark, f"{data_root}/sf0.01"))
