@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickhouse.llm import decontamination, pieces, secret_scan, token_files
+from tickhouse.llm import decontamination, near_vectors, pieces, quality, secret_scan, simhash, token_files
+from tickhouse.llm.groups import saved
 from tickhouse.plans.workspace import new_folder
 from tickhouse.sources.tables import read_table
 
@@ -41,3 +43,25 @@ def tokens_on_disk(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     token_files.write_token_files(docs, tokenizer_path("byte_bpe_50k.json"), end_id=2, path=path)
     return token_files.read_token_files(spark, path)
+
+
+def find_near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's number of near-duplicates and its group."""
+    return near_vectors.link_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality score; two thirds of the ids may serve for training."""
+    docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    model = quality.train_quality(docs, labels.where(~quality.held_out()))
+    return quality.score_quality(docs, model, keep=OWN).select(
+        "doc_id", quality.held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def group_near_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint and the smallest id among its near-duplicates."""
+    prints = saved(simhash.add_fingerprints(read_table(spark, tables_dir, "documents"), keep=OWN), "document-fingerprints")
+    return simhash.group_documents(prints).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+    )
