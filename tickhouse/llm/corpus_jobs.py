@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickhouse.llm import decontamination, near_vectors, pieces, quality, secret_scan, simhash, token_files
+from tickhouse.llm import decontamination, near_vectors, passages, pieces, quality, repeats, secret_scan, simhash, token_files
 from tickhouse.llm.groups import saved
 from tickhouse.plans.workspace import new_folder
 from tickhouse.sources.tables import read_table
@@ -65,3 +65,13 @@ def group_near_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return simhash.group_documents(prints).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def cut_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without its repeated 400-byte strings."""
+    return repeats.repeat_digests(repeats.remove_repeated_strings(read_table(spark, tables_dir, "documents")))
+
+
+def cut_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages of earlier ones."""
+    return passages.passage_digests(passages.remove_repeated_passages(read_table(spark, tables_dir, "documents")))
