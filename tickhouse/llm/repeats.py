@@ -9,7 +9,8 @@ Not all places need to be sorted. Places chosen by their content are the same in
 every copy of a string. If a chosen place has a unique name, so have all
 strings that hold it; if the name of a string longer than the threshold
 repeats, so do all the strings inside it. The strings that neither rule
-settles, mostly at the edges of repeated text, are sorted one by one.
+settles, mostly at the edges of repeated text, are sorted one by one, together
+with the settled ones that may equal them.
 """
 
 from __future__ import annotations
@@ -85,30 +86,80 @@ def ask_long(batch: Batch) -> Questions:
     alive = (places.rest >= THRESHOLD) & ~spread(alone - (THRESHOLD - SHORT), THRESHOLD - SHORT + 1, n)
     at = possible_long(places, alive)
     names = np.unique(places.named(LONG)[at]) if len(at) else np.zeros(0, np.uint64)
-    return Questions([names[part].tobytes() for part in by_shard(names, batch.shards)], np.packbits(alive).tobytes())
+    return Questions([names[part].tobytes() for part in by_shard(names, batch.shards)], pack_notes(alive))
 
 
-def ask_rest(batch: Batch) -> Questions:
+def pack_notes(*flags: np.ndarray) -> bytes:
+    return b"".join(np.packbits(flag).tobytes() for flag in flags)
+
+
+def noted(batch: Batch, n: int, flags: int) -> list[np.ndarray]:
+    """The flags per place that the step before has packed."""
+    packed = np.frombuffer(batch.notes, np.uint8).reshape(flags, -1)
+    return [np.unpackbits(part, count=n).astype(bool) for part in packed]
+
+
+def marks(places: Places, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each long string in ``at`` the name of the first chosen place in it, and whether it has one.
+
+    Equal strings have equal marks, so they can find each other by them.
+    """
+    chosen = places.chosen(SPREAD, SHORT)
+    if not len(chosen) or not len(at):
+        return np.zeros(len(at), np.uint64), np.zeros(len(at), bool)
+    first = chosen[np.minimum(np.searchsorted(chosen, at), len(chosen) - 1)]
+    marked = (first >= at) & (first <= at + THRESHOLD - SHORT)
+    return np.where(marked, places.named(SHORT)[first], np.uint64(0)), marked
+
+
+def ask_marks(batch: Batch) -> Questions:
+    """Which strings are still open; equal strings may be settled elsewhere, and must be found by those."""
     places = Places(batch)
     n = len(places.data)
-    alive = np.unpackbits(np.frombuffer(batch.notes, np.uint8), count=n).astype(bool)
-    at = possible_long(places, alive)
-    known = at[repeated(batch, places.named(LONG)[at])] if len(at) else at
-    proven = spread(known, LONG - THRESHOLD + 1, n)
-    open_places = np.flatnonzero(alive & ~proven)
+    (alive,) = noted(batch, n, 1)
+    at = np.flatnonzero(alive)
+    names, marked = marks(places, at)
+    long = possible_long(places, alive)
+    known = long[repeated(batch, places.named(LONG)[long])] if len(long) else long
+    settled = spread(known, LONG - THRESHOLD + 1, n)
+    distinct, number = np.unique(names[marked], return_inverse=True)
+    is_open = np.zeros(len(distinct), np.uint8)
+    is_open[number[~settled[at[marked]]]] = 1
+    parts = by_shard(distinct, batch.shards)
+    bodies = [short_names(distinct[part], batch.shards).tobytes() + is_open[part].tobytes() for part in parts]
+    return Questions(bodies, pack_notes(alive, settled))
+
+
+def answer_marks(bodies: list[bytes]) -> list[bytes]:
+    """A byte per mark: 1 if any batch has an open string with it."""
+    asked = [(np.frombuffer(b, np.uint32, len(b) // 5), np.frombuffer(b, np.uint8, offset=len(b) // 5 * 4)) for b in bodies]
+    wanted = np.unique(np.concatenate([names[is_open > 0] for names, is_open in asked]))
+    return [np.isin(names, wanted).astype(np.uint8).tobytes() for names, _ in asked]
+
+
+def ask_rest(batch: Batch) -> Questions:
     places = Places(batch)
-    names = np.unique(places.named(THRESHOLD)[open_places]) if len(open_places) else np.zeros(0, np.uint64)
-    notes = np.packbits(alive).tobytes() + np.packbits(proven).tobytes()
-    return Questions([names[part].tobytes() for part in by_shard(names, batch.shards)], notes)
+    n = len(places.data)
+    alive, settled = noted(batch, n, 2)
+    at = np.flatnonzero(alive)
+    names, marked = marks(places, at)
+    _, number = np.unique(names[marked], return_inverse=True)
+    wanted = np.ones(len(at), bool)
+    wanted[marked] = batch.answered(np.uint8)[number] > 0
+    at = at[wanted]
+    sought = np.zeros(n, bool)
+    sought[at] = True
+    names = np.unique(places.named(THRESHOLD)[at]) if len(at) else np.zeros(0, np.uint64)
+    return Questions([names[part].tobytes() for part in by_shard(names, batch.shards)], pack_notes(sought, settled))
 
 
 def cut(batch: Batch) -> pa.Table:
     places = Places(batch)
     data, offsets, n = places.data, places.offsets, len(places.data)
-    alive, starts = (np.unpackbits(part, count=n).astype(bool) for part in np.frombuffer(batch.notes, np.uint8).reshape(2, -1))
-    open_places = np.flatnonzero(alive & ~starts)
-    if len(open_places):
-        starts[open_places[repeated(batch, places.named(THRESHOLD)[open_places])]] = True
+    sought, starts = noted(batch, n, 2)
+    at = np.flatnonzero(sought)
+    if len(at):
+        starts[at[repeated(batch, places.named(THRESHOLD)[at])]] = True
     removed = spread(np.flatnonzero(starts), THRESHOLD, n)
     kept, spans = [], []
     for a, b in zip(offsets.tolist(), offsets[1:].tolist()):
@@ -130,7 +181,12 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     of fewer than 400 bytes stay whole. ``kept`` may end within a character.
     Other columns are ignored.
     """
-    steps = [(ask_short, found_elsewhere(np.uint32)), (ask_long, found_elsewhere(np.uint64)), (ask_rest, found_elsewhere(np.uint64))]
+    steps = [
+        (ask_short, found_elsewhere(np.uint32)),
+        (ask_long, found_elsewhere(np.uint64)),
+        (ask_marks, answer_marks),
+        (ask_rest, found_elsewhere(np.uint64)),
+    ]
     fields = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
     return converse(docs, steps, cut, fields)
 
