@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickhouse.llm import decontamination, near_vectors, passages, pieces, quality, repeats, secret_scan, simhash, token_files
+from tickhouse.llm import decontamination, language_model, near_vectors, passages, pieces, quality, repeats, secret_scan, simhash, token_files
 from tickhouse.llm.groups import saved
 from tickhouse.plans.workspace import new_folder
 from tickhouse.sources.tables import read_table
@@ -75,3 +75,9 @@ def cut_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cut_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the passages of earlier ones."""
     return passages.passage_digests(passages.remove_repeated_passages(read_table(spark, tables_dir, "documents")))
+
+
+def score_by_language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every text's log10 probability, learnt from nine tenths of the ids."""
+    docs = read_table(spark, tables_dir, "documents").withColumn("held_out", quality.held_out(10, 0))
+    return language_model.score_texts(docs)

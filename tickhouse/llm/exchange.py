@@ -65,9 +65,14 @@ def short_names(names: np.ndarray, shards: int) -> np.ndarray:
 
 
 def converse(
-    docs: DataFrame, steps: list[tuple[Ask, Answer]], finish: Callable[[Batch], pa.Table], fields: str, batch_bytes: int = 4 << 20
+    docs: DataFrame,
+    steps: list[tuple[Ask, Answer]],
+    finish: Callable[[Batch], pa.Table],
+    fields: str,
+    also: tuple[str, ...] = (),
+    batch_bytes: int = 4 << 20,
 ) -> DataFrame:
-    """``finish``'s rows for all batches of ``docs`` (``doc_id``, ``text``), after each step's questions are answered.
+    """``finish``'s rows for all batches of ``docs`` (``doc_id``, ``text`` and the columns ``also``), after each step's questions are answered.
 
     The number of batches and shards follows the size of the texts. A
     document is never cut, so one larger than ``batch_bytes`` makes a large batch.
@@ -75,7 +80,7 @@ def converse(
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = 1 << (int(total) // SHARD_BYTES).bit_length()
     batches = int(total) // batch_bytes + 1
-    keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("order"))
+    keyed = docs.select("doc_id", "text", *also, F.xxhash64("doc_id", "text").alias("order"))
     rows = keyed.withColumn("batch", F.pmod("order", F.lit(batches)))
 
     def messages(docs: pa.Table, questions: Questions) -> pa.Table:
