@@ -64,7 +64,7 @@ class TokenTable:
         )
         self.model = self.tokenizer.model
         self.characters = dict(enumerate(byte_characters()))
-        self.words = WordCache(lambda word: self.encode_piece(" " + word))
+        self.words = WordCache(lambda word: self.encode_piece(" " + word), 1_000_000)
 
     def encode_piece(self, text: str) -> bytes:
         ids = [
