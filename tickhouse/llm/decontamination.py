@@ -129,7 +129,7 @@ def find_contamination(
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == i) if parts > 1 else items
         rows = [(row.item_id, row.text) for row in part.toLocalIterator()]
         if i:
-            marked = marked.withColumnsRenamed({"hit_words": "earlier_hits", "item_ids": "earlier_items"})
+            marked = marked.drop("earlier_hits", "earlier_items").withColumnsRenamed({"hit_words": "earlier_hits", "item_ids": "earlier_items"})
         through = [*dict.fromkeys([*kept, text])] if i < parts - 1 else [*kept]
         marked = mark_windows(marked, rows, text, through + ["earlier_hits", "earlier_items"] * bool(i))
     share = (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))
