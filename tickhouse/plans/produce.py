@@ -10,7 +10,7 @@ from tickhouse import schemas
 from tickhouse.functions import codec
 from tickhouse.functions.clock import parse_iso_instant, utc_wall_clock
 from tickhouse.operators import messages, snapshots
-from tickhouse.plans.load import BatchResult, load_ticks
+from tickhouse.plans.load import BatchResult, check_owner, load_ticks
 from tickhouse.sources.topic import FileTopic
 from tickhouse.sources.warehouse import Warehouse
 
@@ -77,6 +77,7 @@ def check_snapshot_ticks(ticks: DataFrame) -> DataFrame:
 
 def load_snapshots(wh: Warehouse, responses: DataFrame, writer: str = "snapshots") -> BatchResult | None:
     """Load watched INR ticks of responses not loaded before as one new batch."""
+    check_owner(wh, writer)
     done = wh.read("consumed").where(F.col("response_id").isNotNull()).select("response_id")
     fresh = responses.join(done, "response_id", "left_anti")
     checked = check_snapshot_ticks(watched_ticks(fresh)).persist(StorageLevel.MEMORY_AND_DISK)

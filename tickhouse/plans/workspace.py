@@ -8,6 +8,7 @@ is a private temporary folder created and set as the checkpoint folder.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -22,6 +23,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if configured:
             sc.setCheckpointDir(configured)
+        elif not re.fullmatch(r"local(\[[^]]*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to storage that all executors share")
         else:
             sc.setCheckpointDir(tempfile.mkdtemp(prefix="tickhouse-checkpoints-"))
         current = sc.getCheckpointDir()

@@ -43,8 +43,12 @@ def seeded_warehouse(spark: SparkSession, tables_dir: str, root: str) -> Warehou
 def stream_topic(
     spark: SparkSession, tables_dir: str, name: str = "tick_messages", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The landed topic table read as a stream (each file is read once, in arrival order)."""
-    reader = spark.readStream.schema(schemas.ENVELOPE).option("pathGlobFilter", f"{name}.parquet")
+    """The landed topic table read as a stream (each file is read once, in arrival order).
+
+    The table may be one file or a folder of part files.
+    """
+    reader = spark.readStream.schema(schemas.ENVELOPE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(tables_dir)
+    # As a pattern the path may name a file, which a stream source refuses otherwise.
+    return reader.parquet(f"{table_path(tables_dir, name)[:-1]}[t]")

@@ -51,10 +51,14 @@ class KafkaTopic:
             reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
         return reader.options(**self.options).load()
 
-    def publish(self, messages: DataFrame) -> None:
-        """Write ``key, value`` (and ``partition``, ``headers`` when present)."""
+    def outgoing(self, messages: DataFrame, order: list[str]) -> DataFrame:
+        """``key, value`` (and ``partition``, ``headers`` when present), each key's messages together and in order."""
         cols = [c for c in ["key", "value", "partition", "headers"] if c in messages.columns]
-        writer = messages.select(*cols).write.format("kafka").option("kafka.bootstrap.servers", self.servers)
+        return messages.repartition("key").sortWithinPartitions("key", *order).select(*cols)
+
+    def publish(self, messages: DataFrame, order: list[str]) -> None:
+        """Write the messages; those of one key arrive in the given order."""
+        writer = self.outgoing(messages, order).write.format("kafka").option("kafka.bootstrap.servers", self.servers)
         writer.option("topic", self.topic).options(**self.options).save()
 
 
