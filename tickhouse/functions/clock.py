@@ -14,8 +14,8 @@ _MICROS_PER_DAY = 86_400_000_000
 
 # An ISO-8601 date-time with an optional fraction and a zone offset or Z.
 ISO_DATETIME_PATTERN = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
-    r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+    r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
+    r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z"
 )
 
 

@@ -20,13 +20,13 @@ JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": _CORRUPT,
 }
-_TICK_WITH_CORRUPT = T.StructType(list(schemas.TICK_WIRE.fields) + [T.StructField(_CORRUPT, T.StringType())])
-# Every JSON value converts to text, so this parse fails only when the text is
-# not one JSON object.
-_OBJECT_PROBE = T.StructType([T.StructField("probe", T.StringType()), T.StructField(_CORRUPT, T.StringType())])
+_TEXT_FIELDS = [name for name, dtype in schemas.TICK_FIELDS if isinstance(dtype, T.StringType)]
+_NUMBER_FIELDS = [name for name in schemas.TICK_NAMES if name not in _TEXT_FIELDS]
 _DOUBLE_FIELDS = [name for name, dtype in schemas.TICK_FIELDS if isinstance(dtype, T.DoubleType)]
-# Whitespace allowed around a JSON value: space, tab, line feed, carriage return.
-_JSON_WHITESPACE = " \t\n\r"
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+_JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# Number forms that the parser takes but JSON does not have: a plus sign, -INF.
+_LOOSE_NUMBER = r"[:,\[]\s*(?:\+|-INF)"
 # A non-finite double as Spark's JSON writer quotes it, to be written bare.
 _QUOTED_NON_FINITE = '"(' + "|".join(_DOUBLE_FIELDS) + ')":"(NaN|Infinity|-Infinity)"'
 
@@ -42,87 +42,50 @@ def key_label(raw_key: Column) -> Column:
     return F.when(raw_key.isNull() | (F.length(raw_key) == 0), F.lit("No Key")).otherwise(text)
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the text is one JSON object (under the strict options)."""
-    probe = F.from_json(text, _OBJECT_PROBE, JSON_OPTIONS)
-    return probe.isNotNull() & probe[_CORRUPT].isNull()
+def one_json_value(text: Column, dtype: T.DataType, text_fields: list[str], number_fields: list[str]) -> Column:
+    """Parse a text that must be one strict JSON value and nothing else; read it with ``value_of``.
 
-
-def _is_non_finite(value: Column) -> Column:
-    return F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
-
-
-def _quoted(text: Column, field: str) -> Column:
-    """True when the field's value in the JSON text is a string literal."""
-    return text.rlike('"' + field + r'"\s*:\s*"')
-
-
-def parse_tick_json(text: Column) -> Column:
-    """Raw strict parse of a tick value text (ten fields plus a corrupt marker).
-
-    Project it once into a column and hand that column to ``decoded_fields``,
-    so the JSON parser runs once per message.
+    The text is parsed as the only element of an array that an end marker
+    follows, so text after the value, or a value cut short, loses the marker
+    or the element. Numbers in text fields keep their literal text, and quoted
+    numbers are no numbers. Project the result once, so the parser runs once.
     """
-    return F.from_json(text, _TICK_WITH_CORRUPT, JSON_OPTIONS)
-
-
-def object_flag(text: Column, parsed: Column) -> Column:
-    """True when the text is one JSON object.
-
-    Only an all-null parse that was flagged is ambiguous (a non-object, or an
-    object whose every field had the wrong kind); only those are parsed again.
-    """
-    all_null = None
-    for name in schemas.TICK_NAMES:
-        cond = parsed[name].isNull()
-        all_null = cond if all_null is None else (all_null & cond)
-    # The parser stops after the first value, so text after the object's
-    # closing brace ('{...} junk') is caught by its outer shape.
-    trimmed = F.btrim(text, F.lit(_JSON_WHITESPACE))
-    shaped = trimmed.startswith("{") & trimmed.endswith("}")
-    parsed_object = (
-        F.when(parsed.isNull(), F.lit(False))
-        .when(parsed[_CORRUPT].isNull(), F.lit(True))
-        .when(~all_null, F.lit(True))
-        .otherwise(is_json_object(text))
+    literal = F.regexp_replace(
+        text, rf'(?<!\\)"({"|".join(text_fields)})"(\s*:\s*)({_JSON_NUMBER})(?=\s*[,}}])', '"$1"$2"$3"'
     )
-    return parsed_object & F.coalesce(shaped, F.lit(False))
+    # A string that starts with a question mark never converts to a number.
+    marked = F.regexp_replace(literal, rf'(?<!\\)"({"|".join(number_fields)})"(\s*:\s*)"', '"$1"$2"?')
+    loose = text.rlike(_LOOSE_NUMBER) & F.regexp_replace(text, _JSON_STRING, '""').rlike(_LOOSE_NUMBER)
+    wrapped = F.concat(F.lit('{"only":['), F.when(~loose, marked), F.lit('],"end":1}'))
+    schema = T.StructType().add("only", T.ArrayType(dtype)).add("end", "integer").add(_CORRUPT, "string")
+    return F.from_json(wrapped, schema, JSON_OPTIONS)
 
 
-def decoded_fields(text: Column, parsed: Column, is_object: Column) -> list[Column]:
-    """The ten typed tick fields plus ``is_object`` and ``flagged``.
+def value_of(parsed: Column) -> Column:
+    """The value that ``one_json_value`` read, or null when the text was not one value of the type."""
+    return F.when(parsed["end"].isNotNull() & (F.size(parsed["only"]) == 1), F.get(parsed["only"], F.lit(0)))
 
-    ``is_object`` is the column of ``object_flag``, projected beforehand so
-    the fields refer to it instead of repeating it. ``flagged`` is true when
-    the text is null, empty or not an object, or a field had the wrong kind.
-    Fields of a non-object are all null.
-    """
-    fields = []
-    quoted_non_finite = F.lit(False)
-    for name in schemas.TICK_NAMES:
-        value = parsed[name]
-        if name in _DOUBLE_FIELDS:
-            # A quoted "NaN" or "Infinity" is a string, not a number.
-            bad = F.coalesce(_is_non_finite(value) & _quoted(text, name), F.lit(False))
-            quoted_non_finite = quoted_non_finite | bad
-            value = F.when(bad, F.lit(None).cast("double")).otherwise(value)
-        fields.append(F.when(is_object, value).alias(name))
-    flagged = F.coalesce(~is_object | parsed[_CORRUPT].isNotNull() | quoted_non_finite, F.lit(True))
-    return fields + [is_object.alias("is_object"), flagged.alias("flagged")]
+
+def _is_non_finite(value: Column) -> Column:
+    return F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
 
 
 def decode_value(df: DataFrame, text_col: str, keep: list[str]) -> DataFrame:
-    """``keep`` columns plus the decoded fields, ``is_object`` and ``flagged`` of a text column.
+    """``keep`` columns plus the ten typed tick fields of a text column, ``is_object`` and ``flagged``.
 
-    Three projections: the parse, the object flag, then the fields, so the
-    parser runs once per message.
+    ``flagged`` is true when the text is null, empty or not one object, or a
+    field had the wrong kind. Fields of a non-object are all null.
     """
-    parsed = df.select(*keep, text_col, parse_tick_json(F.col(text_col)).alias("_parsed"))
-    flagged = parsed.select(
-        *keep, text_col, "_parsed", object_flag(F.col(text_col), F.col("_parsed")).alias("_is_object")
+    parsed = df.select(
+        *keep, one_json_value(F.col(text_col), schemas.TICK_WIRE, _TEXT_FIELDS, _NUMBER_FIELDS).alias("_parsed")
     )
-    return flagged.select(
-        *keep, *decoded_fields(F.col(text_col), F.col("_parsed"), F.col("_is_object"))
+    tick = parsed.select(*keep, value_of(F.col("_parsed")).alias("_tick"), F.col("_parsed")[_CORRUPT].alias("_bad"))
+    is_object = F.col("_tick").isNotNull()
+    return tick.select(
+        *keep,
+        *[F.col("_tick")[name].alias(name) for name in schemas.TICK_NAMES],
+        is_object.alias("is_object"),
+        (~is_object | F.col("_bad").isNotNull()).alias("flagged"),
     )
 
 

@@ -21,20 +21,14 @@ def with_size_check(
     return F.broadcast(small) if rows <= max_rows else small
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows read from a few large splits over every core before CPU-heavy per-row work.
+def spread(scan: DataFrame) -> DataFrame:
+    """Spread a table that has fewer splits than the session has cores, before CPU-heavy work on its rows.
 
-    A no-op for a stream (it keeps its source's partitioning) and when the
-    input already has at least ``min_partitions`` splits (default: the
-    session's parallelism), which is the usual case for a topic or table made
-    of many files; otherwise a round-robin repartition, which cannot skew.
+    Meant for a bare table scan, whose splits are known without running a job.
+    A table of many files, the usual case, is left as it is.
     """
-    if df.isStreaming:
-        return df
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
 
 def fence(df: DataFrame) -> DataFrame:

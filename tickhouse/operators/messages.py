@@ -14,7 +14,7 @@ from tickhouse.functions import codec
 from tickhouse.functions.calendar import calendar_columns, time_of_day_columns, trading_session
 from tickhouse.functions.clock import local_wall_clock, parse_iso_instant, utc_date, utc_wall_clock
 from tickhouse.functions.market import market_columns, market_rank
-from tickhouse.operators.execution import fence, spread
+from tickhouse.operators.execution import fence
 from tickhouse.operators.keys import number_rows
 
 # Longest valid text fields, in Unicode code points.
@@ -64,7 +64,7 @@ def check_messages(envelopes: DataFrame, keep: list[str] | None = None) -> DataF
     tick). ``keep`` names extra envelope columns to carry through.
     """
     keep = keep or []
-    base = spread(envelopes).select(
+    base = envelopes.select(
         "partition",
         "offset",
         "timestamp",
@@ -122,7 +122,7 @@ def reject_bad_ticks(envelopes: DataFrame) -> DataFrame:
 def message_view(envelopes: DataFrame) -> DataFrame:
     """Debug view: position, readable key, coin name and price of every message."""
     text = codec.utf8_text(F.col("value"))
-    base = spread(envelopes).select(
+    base = envelopes.select(
         "partition",
         "offset",
         codec.key_label(F.col("key")).alias("key_text"),

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from tickhouse import schemas
 from tickhouse.functions import codec
 from tickhouse.functions.clock import bucket_start, utc_wall_clock
-from tickhouse.operators.execution import fence, spread
+from tickhouse.operators.execution import fence
 from tickhouse.operators.keys import number_rows
 
 OK_STATUS = 200
@@ -27,39 +27,25 @@ WATCHLIST = ["bitcoin", "ethereum", "solana"]
 PARTITION_MAP = {"bitcoin": 0, "ethereum": 1, "solana": 2}
 TOPIC_PARTITIONS = 3
 
-_OPTIONS = {"allowSingleQuotes": "false"}
-_DECIMAL_FIELDS = ["market_cap", "total_volume"]
 _RECORD_NAMES = [name for name, _ in schemas.API_RECORD_FIELDS]
+_RECORD_TEXTS = [name for name, dtype in schemas.API_RECORD_FIELDS if isinstance(dtype, T.StringType)]
+_RECORD_NUMBERS = [name for name in _RECORD_NAMES if name not in _RECORD_TEXTS]
 
 
-def _starts_as_array(body: Column) -> Column:
-    return F.ltrim(body).startswith("[")
+def _parsed(body: Column, element: T.DataType) -> Column:
+    return codec.one_json_value(body, T.ArrayType(element), _RECORD_TEXTS, _RECORD_NUMBERS)
 
 
 def with_parsed_body(responses: DataFrame) -> DataFrame:
-    """Add ``_records`` (typed array, null unless the body is a complete array of
-    objects), ``_is_array`` (the body is one complete JSON array) and ``_texts``
-    (record texts, only for bodies that quote a decimal field)."""
-    body = F.col("body")
-    typed = F.when(_starts_as_array(body), F.from_json(body, T.ArrayType(schemas.API_RECORD), _OPTIONS))
-    parsed = spread(responses).withColumn("_records", typed)
-    quoted = None
-    for name in _DECIMAL_FIELDS:
-        cond = body.rlike('"' + name + r'"\s*:\s*"')
-        quoted = cond if quoted is None else (quoted | cond)
-    as_text = F.from_json(body, T.ArrayType(T.StringType()), _OPTIONS)
-    with_flags = parsed.withColumns(
-        {
-            # Only a body that starts as an array but fails the typed parse
-            # (e.g. an array of non-objects) needs the second parse.
-            "_is_array": F.when(body.isNull() | ~_starts_as_array(body), F.lit(False))
-            .when(F.col("_records").isNotNull(), F.lit(True))
-            .otherwise(as_text.isNotNull()),
-            "_texts": F.when(F.col("_records").isNotNull() & quoted, as_text),
-        }
-    )
+    """Add ``_records`` (typed array, null unless the body is one complete array of
+    objects) and ``_is_array`` (the body is one complete JSON array)."""
+    parsed = responses.withColumn("_parsed", _parsed(F.col("body"), schemas.API_RECORD))
+    records = parsed.withColumn("_records", codec.value_of(F.col("_parsed"))).drop("_parsed")
+    # Only a body that is no array of objects needs the second parse.
+    any_array = codec.value_of(_parsed(F.col("body"), T.StringType())).isNotNull()
+    flagged = records.withColumn("_is_array", F.when(F.col("_records").isNotNull(), True).otherwise(any_array))
     # Filters on the parsed columns must not be pushed into the parse.
-    return fence(with_flags)
+    return fence(flagged.drop("body"))
 
 
 def snapshot_rejects(responses: DataFrame) -> DataFrame:
@@ -83,23 +69,14 @@ def snapshot_scan(responses: DataFrame) -> DataFrame:
         "response_id",
         "fetched_at",
         "vs_currency",
-        "_texts",
         F.posexplode("_records").alias("_pos", "_rec"),
     )
-    cols = []
-    for name in _RECORD_NAMES:
-        value = F.col("_rec")[name]
-        if name in _DECIMAL_FIELDS:
-            text = F.col("_texts")[F.col("_pos")]
-            quoted = F.coalesce(text.rlike('"' + name + r'"\s*:\s*"'), F.lit(False))
-            value = F.when(quoted, F.lit(None).cast("decimal(38,6)")).otherwise(value)
-        cols.append(value.alias(name))
     records = exploded.select(
         "response_id",
         "fetched_at",
         "vs_currency",
         (F.col("_pos") + 1).cast("int").alias("position"),
-        *cols,
+        *[F.col("_rec")[name].alias(name) for name in _RECORD_NAMES],
     )
     return records.dropDuplicates(["response_id", "position"])
 

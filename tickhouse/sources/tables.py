@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickhouse import schemas
+from tickhouse.operators.execution import spread
 from tickhouse.sources.warehouse import Warehouse, read_checked
 
 WAREHOUSE_TABLES = ["dim_coin", "dim_date", "dim_time", "dim_market", "fact_prices"]
@@ -20,13 +21,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def read_topic(spark: SparkSession, tables_dir: str, name: str = "tick_messages") -> DataFrame:
     """Topic messages landed as Parquet in the envelope layout of a topic source."""
-    df = spark.read.parquet(table_path(tables_dir, name))
+    df = spread(spark.read.parquet(table_path(tables_dir, name)))
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schemas.ENVELOPE.fields])
 
 
 def read_responses(spark: SparkSession, tables_dir: str, name: str = "api_responses") -> DataFrame:
     """Landed market-listing responses."""
-    df = spark.read.parquet(table_path(tables_dir, name))
+    df = spread(spark.read.parquet(table_path(tables_dir, name)))
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schemas.API_RESPONSE.fields])
 
 
