@@ -14,6 +14,8 @@ through Spark's commit protocol: lost or repeated tasks leave no half files.
 
 from __future__ import annotations
 
+import re
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -39,6 +41,7 @@ SEGMENT = (
 # How byte-level tokenizers of this family split text before merging.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # A blank next to another blank or line end may be split otherwise than before a word.
+TWO_BLANKS = re.compile(r"\s\s")  # a quick first test
 CROWDED_BLANK = regex.compile(r" (?:(?=\s)|(?<=\s ))")
 
 
@@ -50,7 +53,7 @@ def byte_characters() -> list[str]:
 
 
 class TokenTable:
-    """Encodes texts with a tokenizer file, remembering words."""
+    """Encodes texts with a tokenizer file, remembering words and the parts that words are split into."""
 
     def __init__(self, tokenizer_file: str) -> None:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -65,14 +68,16 @@ class TokenTable:
         self.model = self.tokenizer.model
         self.characters = dict(enumerate(byte_characters()))
         self.words = WordCache(lambda word: self.encode_piece(" " + word), 1_000_000)
+        self.parts = WordCache(self.encode_part)
+
+    def encode_part(self, part: str) -> bytes:
+        tokens = self.model.tokenize(part.encode().decode("latin-1").translate(self.characters))
+        return struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
 
     def encode_piece(self, text: str) -> bytes:
-        ids = [
-            token.id
-            for part in SPLIT.findall(text)
-            for token in self.model.tokenize(part.encode().decode("latin-1").translate(self.characters))
-        ]
-        return np.array(ids, "<u4").tobytes()
+        parts = SPLIT.findall(text)
+        # A word that is its own only part is remembered as a word.
+        return self.encode_part(parts[0]) if len(parts) == 1 else b"".join(map(self.parts.__getitem__, parts))
 
     def encode(self, text: str | None) -> bytes:
         """The text's ids as little-endian 32-bit integers."""
@@ -80,7 +85,7 @@ class TokenTable:
             return b""
         if not self.by_word:
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        if CROWDED_BLANK.search(text):
+        if TWO_BLANKS.search(text) and CROWDED_BLANK.search(text):
             return self.encode_piece(text)
         first, *words = text.split(" ")
         return self.encode_piece(first) + b"".join(map(self.words.__getitem__, words))
