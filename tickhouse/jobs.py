@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickhouse import schemas
 from tickhouse.functions.clock import iso_utc_text, parse_iso_instant
-from tickhouse.operators import dimensions, feed, messages, reports, snapshots
+from tickhouse.operators import dimensions, feed, market_history, messages, reports, snapshots
 from tickhouse.plans import load, produce, serve
 from tickhouse.plans.workspace import checkpoint_root, new_folder
 from tickhouse.sources import tables
@@ -98,6 +98,33 @@ def late_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return messages.late_ticks(_topic(spark, tables_dir))
 
 
+def topic_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per partition and send hour, the messages received, loaded, rejected and still waiting."""
+    return messages.topic_lag(_topic(spark, tables_dir), tables.read_table(spark, tables_dir, "consumed_offsets"))
+
+
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the topic into a seeded warehouse; its quarantined messages per reason, coin and ingest date."""
+    wh = _fresh_warehouse(spark, tables_dir)
+    run_until_caught_up(tables.stream_topic(spark, tables_dir), wh, new_folder(spark, "loader-checkpoint"))
+    return messages.quarantine_summary(wh.read("quarantine"))
+
+
+def daily_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measured volatility and trend per coin and day, from hourly closing prices."""
+    return market_history.daily_volatility(_dashboard(spark, tables_dir))
+
+
+def market_dominance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each coin's share of the total market cap per day."""
+    return market_history.market_dominance(_dashboard(spark, tables_dir))
+
+
+def change_24h_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The provider's 24-hour change of every fact beside the change in the stored prices."""
+    return market_history.change_24h_check(_dashboard(spark, tables_dir))
+
+
 def price_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consecutive valid ticks of one coin more than an hour apart (feed outages per coin)."""
     checkpoint_root(spark)

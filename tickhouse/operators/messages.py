@@ -234,6 +234,32 @@ def late_ticks(envelopes: DataFrame, late_after_seconds: int = LATE_AFTER_SECOND
     )
 
 
+def topic_lag(envelopes: DataFrame, consumed: DataFrame) -> DataFrame:
+    """Messages per partition and UTC send hour: received, loaded as facts, rejected and waiting.
+
+    ``consumed`` holds the positions (``partition``, ``offset``) that the
+    loader has read; a position recorded more than once counts once.
+    """
+    checked = check_messages(envelopes).select("partition", "offset", "timestamp", F.col("reason").isNull().alias("valid"))
+    read = consumed.select("partition", "offset").distinct().withColumn("read", F.lit(True))
+    hour = F.timestamp_seconds(F.floor(F.unix_micros("timestamp") / 3_600_000_000) * 3600)
+    return (
+        checked.join(read, ["partition", "offset"], "left")
+        .groupBy("partition", hour.alias("send_hour"))
+        .agg(
+            F.count(F.lit(1)).alias("received"),
+            F.count_if(F.col("read") & F.col("valid")).alias("facts"),
+            F.count_if(F.col("read") & ~F.col("valid")).alias("rejected"),
+            F.count_if(F.col("read").isNull()).alias("waiting"),
+        )
+    )
+
+
+def quarantine_summary(quarantine: DataFrame) -> DataFrame:
+    """Quarantined messages per reason, coin and UTC ingest date, to see whose feed is broken and since when."""
+    return quarantine.groupBy("reason", "coin_id", "ingest_date").agg(F.count(F.lit(1)).alias("messages"))
+
+
 # Consecutive ticks of a coin further apart than this count as a gap.
 GAP_AFTER_SECONDS = 3600
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickhouse import schemas
 from tickhouse.functions import codec
-from tickhouse.functions.clock import parse_iso_instant, utc_wall_clock
+from tickhouse.functions.clock import parse_iso_instant, utc_date, utc_wall_clock
 from tickhouse.operators import messages, snapshots
 from tickhouse.plans.load import BatchResult, check_owner, load_ticks
 from tickhouse.sources.topic import FileTopic
@@ -99,6 +99,8 @@ def load_snapshots(wh: Warehouse, responses: DataFrame, writer: str = "snapshots
             F.col("position").alias("response_position"),
             "reason",
             F.lit(None).cast("string").alias("value_text"),
+            F.nullif("coin_id", F.lit("")).alias("coin_id"),
+            utc_date(F.col("recorded_at")).alias("ingest_date"),
         )
         consumed = checked.groupBy("response_id").agg(F.count(F.lit(1)).alias("messages"))
         lineage = {"response_id": F.col("response_id"), "response_position": F.col("position")}

@@ -3,7 +3,7 @@
 Each statement runs in DuckDB over views named after the tables.
 """
 
-from tickhouse.operators import feed, reports
+from tickhouse.operators import feed, market_history, reports
 
 QUERIES: dict[str, str] = {
     "star_view": reports.STAR_VIEW_SQL,
@@ -15,6 +15,9 @@ QUERIES: dict[str, str] = {
     "market_sentiment": reports.MARKET_SENTIMENT_SQL,
     "live_ticker": reports.LIVE_TICKER_SQL,
     "orphan_facts": reports.ORPHAN_FACTS_SQL,
+    "daily_volatility": market_history.DAILY_VOLATILITY_SQL,
+    "market_dominance": market_history.MARKET_DOMINANCE_SQL,
+    "change_24h_check": market_history.CHANGE_24H_CHECK_SQL,
     "latest_prices": feed.LATEST_PRICES_SQL,
     "feed_projection": feed.FEED_PROJECTION_SQL,
     "coin_ticker": feed.COIN_TICKER_SQL,

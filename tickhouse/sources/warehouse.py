@@ -41,6 +41,9 @@ QUARANTINE = T.StructType(
         T.StructField("response_position", T.IntegerType()),
         T.StructField("reason", T.StringType()),
         T.StructField("value_text", T.StringType()),
+        # The tick's coin id, or else the message key; null when both are missing or empty.
+        T.StructField("coin_id", T.StringType()),
+        T.StructField("ingest_date", T.DateType()),
     ]
 )
 CONSUMED = T.StructType(
