@@ -23,6 +23,7 @@ from tickhouse.llm.groups import connected_groups, saved
 
 CODES = 3
 FILTERS_PER_CODE = 12  # what a typical vector exceeds in one code
+FILTER_ROWS = 64  # vectors that a typical filter holds at most
 BLOCK_ROWS = 1000  # vectors of a filter compared in one task at a time
 
 
@@ -98,8 +99,8 @@ def link_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     facts = classes.groupBy(F.size("embedding").alias("dimension")).agg(F.count("*").alias("n")).collect()
     filters = {}
     for fact in facts:
-        # The code grows with the table, so that filters stay small.
-        size = int(np.clip(2 ** np.ceil(np.log2(np.sqrt(fact.n * FILTERS_PER_CODE / 2))), 16, 8192))
+        # The code grows with the table, so that filters stay small, but not so small that there is a group for every pair.
+        size = int(np.clip(2 ** np.ceil(np.log2(np.sqrt(fact.n * FILTERS_PER_CODE / FILTER_ROWS))), 16, 8192))
         filters[fact.dimension] = CapFilters(fact.dimension, size)
     thresholds = {dimension: f.threshold() for dimension, f in filters.items()}
 
@@ -172,11 +173,14 @@ def compare(table: pa.Table, least: float) -> pa.Table:
     if len(row):
         lists = table["filters"].combine_chunks()
         values, of = lists.flatten().to_numpy(), np.repeat(np.arange(len(ids)), lists.value_lengths().to_numpy())
-        earlier = values < here
-        _, number = np.unique(values[earlier], return_inverse=True)
-        shared = np.zeros((len(ids), number.max(initial=0) + 1), np.float32)
-        shared[of[earlier], number] = 1
         used = np.unique(row)
+        earlier = (values < here) & np.isin(of, used)
+        values, of = values[earlier], of[earlier]
+        _, number, holders = np.unique(values, return_inverse=True, return_counts=True)
+        common = holders[number] > 1
+        _, number = np.unique(number[common], return_inverse=True)
+        shared = np.zeros((len(ids), number.max(initial=0) + 1), np.float32)
+        shared[of[common], number] = 1
         linked[np.ix_(used, used)] &= shared[used] @ shared[used].T == 0
         row, column = np.nonzero(linked)
     links = np.bincount(row, copies[column], len(ids)).astype(np.int64)
