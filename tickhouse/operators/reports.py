@@ -61,24 +61,20 @@ def dashboard_view(star: DataFrame) -> DataFrame:
 def orphan_facts(
     facts: DataFrame, dim_coin: DataFrame, dim_date: DataFrame, dim_time: DataFrame, dim_market: DataFrame
 ) -> DataFrame:
-    """One row per fact and dimension whose non-null key matches no dimension row."""
-    checks = [
-        ("coin", "coin_key", dim_coin),
-        ("date", "date_key", dim_date),
-        ("time", "time_key", dim_time),
-        ("market", "market_key", dim_market),
-    ]
-    out = None
-    for label, key, dim in checks:
-        keys = dim.where(F.col(key).isNotNull()).select(key).distinct()
-        missing = (
-            facts.where(F.col(key).isNotNull())
-            .select("fact_id", key)
-            .join(with_size_check(keys), key, "left_anti")
-            .select("fact_id", F.lit(label).alias("dimension"), F.col(key).cast("long").alias("missing_key"))
-        )
-        out = missing if out is None else out.unionByName(missing)
-    return out
+    """One row per fact and dimension whose non-null key matches no dimension row.
+
+    One scan of the facts looks all four keys up.
+    """
+    dims = {"coin": dim_coin, "date": dim_date, "time": dim_time, "market": dim_market}
+    checked = facts.select("fact_id", *[f"{label}_key" for label in dims])
+    missing = []
+    for label, dim in dims.items():
+        key = F.col(f"{label}_key")
+        known = dim.where(key.isNotNull()).select(key).distinct().withColumn(f"{label}_known", F.lit(True))
+        checked = checked.join(with_size_check(known), f"{label}_key", "left")
+        orphan = F.struct(F.lit(label).alias("dimension"), key.cast("long").alias("missing_key"))
+        missing.append(F.when(key.isNotNull() & F.col(f"{label}_known").isNull(), orphan))
+    return checked.select("fact_id", F.inline(F.array_compact(F.array(*missing))))
 
 
 def session_high_low(view: DataFrame) -> DataFrame:
