@@ -23,6 +23,7 @@ from tickhouse.llm.textbatch import SPACED_WORDS, annotate, slices, split_words
 
 BUCKETS = 1 << 12
 SAMPLE_ROWS = 4000  # labelled documents used for training, at most
+SCORED_ROWS = 256  # texts whose features are held in memory at a time
 
 BYTES = np.arange(256)
 # Byte classes whose shares describe a text's structure.
@@ -77,6 +78,11 @@ class QualityModel:
         crossed = ((x @ self.vectors) ** 2 - (x**2) @ (self.vectors**2)).sum(1) / 2
         return 1 / (1 + np.exp(-np.clip(self.bias + x @ self.weights + crossed, -30, 30).astype(np.float64)))
 
+    def score_texts(self, batch: pa.RecordBatch, text: str) -> np.ndarray:
+        """``score`` for a batch of any size, a few texts at a time."""
+        parts = [batch.slice(first, SCORED_ROWS) for first in range(0, len(batch), SCORED_ROWS)]
+        return np.concatenate([np.zeros(0), *(self.score(self.features(part, text)) for part in parts)])
+
 
 def raw_features(batch: pa.RecordBatch | pa.Table, text: str, metadata: tuple[str, ...]) -> np.ndarray:
     """Metadata on a log scale (null: not a number), then the text's features."""
@@ -164,9 +170,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", keep
     known = docs.sparkSession.sparkContext.broadcast(model)
     kept = docs.columns if keep is None else keep
     through = [*dict.fromkeys([*kept, *model.metadata])]
-    scored = annotate(
-        docs, lambda batch: {"score": known.value.score(known.value.features(batch, text))}, "score double", text, through
-    )
+    scored = annotate(docs, lambda batch: {"score": known.value.score_texts(batch, text)}, "score double", text, through)
     return scored.select(*[c for c in kept if c.lower() != "score"], "score")
 
 
