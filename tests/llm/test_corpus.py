@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tickhouse.llm import groups, language_model, near_vectors, passages, repeats
+from tickhouse.llm import exchange, groups, language_model, near_vectors, passages, repeats
 
 
 @pytest.fixture(scope="module")
@@ -71,6 +71,34 @@ def test_language_model_beats_single_words(docs, rows):
     assert sum(row.score for row in held_out) > sum(row.base_score for row in held_out)
 
 
+def test_language_model_smooths_over_all_shards(spark, monkeypatch):
+    """A frequent word with few successors gives other words little chance, however many shards there are."""
+    random = np.random.default_rng(7)
+    # Made-up texts: "terms" is frequent, yet only two words ever follow it in training texts.
+    texts = [" ".join(f"w{i} terms {'apply' if i % 3 else 'end'}" for i in random.integers(0, 90, 40)) for _ in range(30)]
+    texts.append("terms w5 terms apply")
+    docs = spark.createDataFrame([(i, t, i == 30) for i, t in enumerate(texts)], "doc_id long, text string, held_out boolean")
+    tokens = [[*text.split(), None] for text in texts]
+    single = Counter(t for words in tokens[:-1] for t in words)
+    pairs = Counter(p for words in tokens[:-1] for p in zip(["start", *words], words))
+    kinds, context = Counter(a for a, _ in pairs), Counter()
+    for (a, _), count in pairs.items():
+        context[a] += count
+    once, twice = (sum(count == n for count in pairs.values()) for n in (1, 2))
+    discount, n = once / (once + 2 * twice), sum(single.values())
+
+    def chance(a, b):
+        alone = (single[b] + 0.1) / (n + 0.1 * (len(single) + 1))
+        return (max(pairs[a, b] - discount, 0) + discount * kinds[a] * alone) / context[a]
+
+    expected = [sum(np.log10(chance(*p)) for p in zip(["start", *words], words)) for words in tokens]
+    for shard_bytes in (1 << 20, 500):
+        monkeypatch.setattr(exchange, "SHARD_BYTES", shard_bytes)
+        found = {row.doc_id: row.score for row in language_model.score_texts(docs).collect()}
+        # Counts are rounded by up to a twentieth, 0.02 in log10 for each token.
+        assert all(abs(found[i] - expected[i]) < 0.025 * len(words) for i, words in enumerate(tokens))
+
+
 def test_elias_fano_finds_every_value():
     for top in (50, 1 << 20, 1 << 60):
         values = np.unique(np.random.default_rng(top).integers(0, top, 500).astype(np.uint64))

@@ -3,13 +3,15 @@
 The model is a trie of word pairs, cut into shards. A shard's trie has a level
 of contexts, a level of the words that follow them, and monotone pointers from
 one to the other; all are Elias-Fano sequences, so an entry costs little more
-than the logarithm of the average gap. Each pair has its smoothed probability
-and each context its back-off weight, quantised to one byte. A query finds its
-context, then the word as a successor relative to the context's range.
+than the logarithm of the average gap. Each pair has its count and each context
+its number of successors, quantised to one byte. A query finds its context, then
+the word as a successor relative to the context's range.
 
 Every batch of documents sends its pairs once, with their counts in training
 texts, and gets the model's answers for them. Contexts so frequent that one
-shard would be crowded are spread over all shards by their successors.
+shard would be crowded are spread over all shards by their successors. What
+smoothing needs to know of all shards, the discount and the successors of spread
+contexts, comes as parts with every shard's answer; the batch adds them up.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from tickhouse.llm.textbatch import K1, SPACED_WORDS, pair, split_words
 END, START = np.uint64(0x6A09E667F3BCC909), np.uint64(0xBB67AE8584CAA73B)
 HALF = np.uint64(32)
 PRIOR = 0.1  # added to every word's count
-LEVELS, LOWEST = 254, -12.0  # a byte covers log10 values from -12 to 0; 255: no value
+STEP = np.log(2**32) / 254  # a byte covers counts from 1 to 2**32 in equal ratios; 0: none
 
 
 class EliasFano:
@@ -63,56 +65,57 @@ class EliasFano:
         return low
 
 
-def quantised(value: np.ndarray) -> np.ndarray:
-    """log10 of probabilities and weights as bytes."""
-    logs = np.log10(np.maximum(value, 10**LOWEST))
-    return np.where(value > 0, np.rint(np.minimum(logs, 0) / LOWEST * LEVELS), 255).astype(np.uint8)
+def quantised(counts: np.ndarray) -> np.ndarray:
+    """Counts as bytes: exact up to 11, beyond that within a twentieth."""
+    return np.where(counts > 0, 1 + np.rint(np.log(np.maximum(counts, 1)) / STEP), 0).astype(np.uint8)
 
 
 def restored(code: np.ndarray) -> np.ndarray:
-    return np.where(code == 255, 0.0, 10 ** (code.astype(float) * LOWEST / LEVELS))
+    return np.where(code > 0, np.rint(np.exp((code.astype(float) - 1) * STEP)), 0.0)
 
 
 class PairTrie:
-    """One shard's contexts and successors with smoothed probabilities.
+    """One shard's contexts and successors with their counts.
 
     ``pairs`` are sorted numbers, context in the high half and word in the
-    low one; ``common`` gives the total counts of contexts that are spread
-    over ``shards`` shards.
+    low one.
     """
 
-    def __init__(self, pairs: np.ndarray, counts: np.ndarray, common: dict[int, int], shards: int) -> None:
+    def __init__(self, pairs: np.ndarray, counts: np.ndarray) -> None:
         contexts, first = np.unique(pairs >> HALF, return_index=True)
-        sizes = np.diff(np.append(first, len(pairs)))
-        totals = np.add.reduceat(counts, first).astype(float) if len(first) else np.zeros(0)
-        kinds = sizes.astype(float)
-        for i in np.flatnonzero(np.isin(contexts, np.fromiter(common, np.uint64, len(common)))):
-            totals[i] = common[int(contexts[i])]
-            kinds[i] = min(kinds[i] * shards, totals[i])  # successors spread evenly, so a shard has its share
-        once, twice = (counts == 1).sum(), (counts == 2).sum()
-        discount = once / (once + 2 * twice) if twice else 0.9
+        self.sizes = np.diff(np.append(first, len(pairs)))
         self.contexts = EliasFano(contexts)
         self.pointers = EliasFano(np.append(first, len(pairs)).astype(np.uint64))
         # Successors count on from context to context, which keeps them sorted.
-        self.words = EliasFano((np.repeat(np.arange(len(contexts), dtype=np.uint64), sizes) << HALF) | (pairs & np.uint64(0xFFFFFFFF)))
-        self.probability = quantised((counts - discount) / np.repeat(totals, sizes))
-        self.weight = quantised(np.minimum(discount * kinds / np.maximum(totals, 1), 1))
+        self.words = EliasFano((np.repeat(np.arange(len(contexts), dtype=np.uint64), self.sizes) << HALF) | (pairs & np.uint64(0xFFFFFFFF)))
+        self.count, self.successors = quantised(counts), quantised(self.sizes)
 
-    def look_up(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Bytes for the pair's probability (none if unseen) and the context's back-off weight (1 if unseen)."""
-        probability, weight = np.full(len(pairs), 255, np.uint8), np.zeros(len(pairs), np.uint8)
+    def rows(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of ``contexts`` the shard has, and their rows."""
         if not self.contexts.n:
-            return probability, weight
-        context = pairs >> HALF
-        row = np.minimum(self.contexts.find(context), self.contexts.n - 1)
-        known = np.flatnonzero(self.contexts.at(row) == context)
-        row = row[known]
-        weight[known] = self.weight[row]
-        sought = (row.astype(np.uint64) << HALF) | (pairs[known] & np.uint64(0xFFFFFFFF))
-        place = np.minimum(self.words.find(sought), self.words.n - 1)
-        seen = (self.words.at(place) == sought) & (place.astype(np.uint64) < self.pointers.at(row + 1))
-        probability[known[seen]] = self.probability[place[seen]]
-        return probability, weight
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        row = np.minimum(self.contexts.find(contexts), self.contexts.n - 1)
+        known = np.flatnonzero(self.contexts.at(row) == contexts)
+        return known, row[known]
+
+    def spread(self, contexts: np.ndarray) -> np.ndarray:
+        """How many successors each of ``contexts`` has in this shard."""
+        sizes = np.zeros(len(contexts), np.int64)
+        known, row = self.rows(contexts)
+        sizes[known] = self.sizes[row]
+        return sizes
+
+    def look_up(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Bytes for the pair's count and for the number of its context's successors."""
+        count, successors = np.zeros((2, len(pairs)), np.uint8)
+        known, row = self.rows(pairs >> HALF)
+        if len(known):
+            successors[known] = self.successors[row]
+            sought = (row.astype(np.uint64) << HALF) | (pairs[known] & np.uint64(0xFFFFFFFF))
+            place = np.minimum(self.words.find(sought), self.words.n - 1)
+            seen = (self.words.at(place) == sought) & (place.astype(np.uint64) < self.pointers.at(row + 1))
+            count[known[seen]] = self.count[place[seen]]
+        return count, successors
 
 
 class Tokens:
@@ -124,13 +127,18 @@ class Tokens:
         self.names = np.insert(words.names(), words.bounds[1:], END)
         self.training = np.repeat(~batch.docs["held_out"].to_numpy(), np.diff(self.bounds))
         self.distinct, self.number = np.unique(self.names, return_inverse=True)
+        # The word before each token, as a place in ``contexts``.
+        self.contexts = np.append(self.distinct, START)
+        self.before = np.roll(self.number, 1)
+        self.before[self.bounds[:-1]] = len(self.distinct)
+
+    def context_totals(self, totals: np.ndarray) -> np.ndarray:
+        """How often training texts have each context; a text's start is as common as its end."""
+        return np.append(totals, totals[np.searchsorted(self.distinct, END)])
 
-    def pairs(self, totals: np.ndarray, common: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def pairs(self, common: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Distinct pairs, sorted by shard, each token's place among them, and their shards."""
-        context = np.roll(self.names, 1)
-        context[self.bounds[:-1]] = START
-        spread = np.roll(common[self.number], 1)
-        spread[self.bounds[:-1]] = True  # every text has a start
+        context, spread = self.contexts[self.before], common[self.before]
         key = np.where(spread, pair(context, self.names), context * K1)
         shard = (key >> np.uint64(40)) % np.uint64(shards)
         joined = (context & ~np.uint64(0xFFFFFFFF)) | (self.names >> HALF)
@@ -165,46 +173,67 @@ def word_totals(batch: Batch) -> tuple[int, int, np.ndarray]:
     return sum(int(a[0]) for a in answers), sum(int(a[1]) for a in answers), np.concatenate([a[2:] for a in answers])
 
 
+def common_contexts(totals: np.ndarray, n: int, shards: int) -> np.ndarray:
+    """Which contexts are spread over all shards: fewer words than there are shards, and the start that every text has."""
+    return np.append(totals > n // shards, True)
+
+
 def ask_pairs(batch: Batch) -> Questions:
     tokens, (n, v, totals) = Tokens(batch), word_totals(batch)
-    common = totals > n // batch.shards  # fewer words than there are shards
-    pairs, place, shard = tokens.pairs(totals, common, batch.shards)
+    common = common_contexts(totals, n, batch.shards)
+    pairs, place, shard = tokens.pairs(common, batch.shards)
     counts = np.bincount(place[tokens.training], minlength=len(pairs)).astype(np.uint32)
-    # A text's start is as common as its end.
-    heads = np.append(tokens.distinct[common], START) >> HALF
-    end = totals[np.searchsorted(tokens.distinct, END)]
-    table = np.concatenate([heads.astype(np.int64), np.append(totals[common], end)]).tobytes()
+    heads = tokens.contexts[common] >> HALF
     edges = np.searchsorted(shard, np.arange(batch.shards + 1))
-    head = np.array([batch.shards, len(heads)]).tobytes() + table
+    head = np.append(np.uint64(len(heads)), heads).tobytes()
     bodies = [head + pairs[a:b].tobytes() + counts[a:b].tobytes() for a, b in zip(edges, edges[1:])]
     return Questions(bodies, np.concatenate([[n, v], totals]).astype(np.int64).tobytes())
 
 
 def answer_pairs(bodies: list[bytes]) -> list[bytes]:
-    """Build the shard's trie from all batches' counts and look up each batch's pairs."""
-    common: dict[int, int] = {}
+    """Build the shard's trie from all batches' counts and look up each pair once for all batches.
+
+    Before these stand the shard's parts of the sums over all shards: how many
+    pairs occur once and twice, and the successors of each spread context.
+    """
     asked = []
     for body in bodies:
-        shards, heads = np.frombuffer(body, np.int64, 2).tolist()
-        table = np.frombuffer(body, np.int64, 2 * heads, 16).reshape(2, -1)
-        common.update(zip(*table.tolist()))
-        start = 16 + 16 * heads
+        start = 8 + 8 * int(np.frombuffer(body, np.uint64, 1)[0])
         n = (len(body) - start) // 12
-        asked.append((np.frombuffer(body, np.uint64, n, start), np.frombuffer(body, np.uint32, n, start + 8 * n)))
-    pairs, number = np.unique(np.concatenate([own for own, _ in asked]), return_inverse=True)
-    counts = np.bincount(number, np.concatenate([counts for _, counts in asked]), len(pairs)).astype(np.int64)
-    trie = PairTrie(pairs[counts > 0], counts[counts > 0], common, shards)
-    return [np.stack(trie.look_up(own), axis=1).tobytes() for own, _ in asked]
+        heads = np.frombuffer(body, np.uint64, start // 8 - 1, 8)
+        asked.append((heads, np.frombuffer(body, np.uint64, n, start), np.frombuffer(body, np.uint32, n, start + 8 * n)))
+    pairs, number = np.unique(np.concatenate([own for _, own, _ in asked]), return_inverse=True)
+    counts = np.bincount(number, np.concatenate([counts for _, _, counts in asked]), len(pairs)).astype(np.int64)
+    trie = PairTrie(pairs[counts > 0], counts[counts > 0])
+    rare = [(counts == 1).sum(), (counts == 2).sum()]
+    found = np.stack(trie.look_up(pairs), axis=1)
+    answers = np.split(number, np.cumsum([len(own) for _, own, _ in asked])[:-1])
+    return [
+        np.concatenate([rare, trie.spread(heads)]).astype(np.int64).tobytes() + found[own].tobytes()
+        for (heads, _, _), own in zip(asked, answers)
+    ]
 
 
 def score(batch: Batch) -> pa.Table:
     tokens = Tokens(batch)
     notes = np.frombuffer(batch.notes, np.int64)
     n, v, totals = int(notes[0]), int(notes[1]), notes[2:]
-    _, place, _ = tokens.pairs(totals, totals > n // batch.shards, batch.shards)
-    probability, weight = restored(batch.answered(np.uint8).reshape(-1, 2)).T
+    common = common_contexts(totals, n, batch.shards)
+    _, place, _ = tokens.pairs(common, batch.shards)
+    sums = 2 + int(common.sum())
+    once, twice, *spread = sum(np.frombuffer(answer, np.int64, sums) for answer in batch.answers)
+    discount = once / (once + 2 * twice) if once and twice else 0.9
+    found = np.frombuffer(b"".join(answer[8 * sums :] for answer in batch.answers), np.uint8).reshape(-1, 2)
+    count, successors = restored(found[place]).T
+    everywhere = np.zeros(len(common))
+    everywhere[common] = spread
+    total = tokens.context_totals(totals)[tokens.before]
+    successors = np.minimum(np.where(common[tokens.before], everywhere[tokens.before], successors), total)
+    # Rounded counts must leave room for the context's other successors.
+    count = np.minimum(count, total - successors + 1)
     single = (totals + PRIOR) / (n + PRIOR * (v + 1))
-    chance = probability[place] + weight[place] * single[tokens.number]
+    weight = np.where(total > 0, discount * successors / np.maximum(total, 1), 1)
+    chance = np.where(count > 0, count - discount, 0) / np.maximum(total, 1) + weight * single[tokens.number]
     first = tokens.bounds[:-1]
     return pa.table({
         "doc_id": batch.docs["doc_id"],
