@@ -89,6 +89,27 @@ def test_secrets_match_each_rule_alone(spark):
     assert clean.count() == 0
 
 
+def test_no_part_of_a_private_key_is_left(spark):
+    # Keys made up for this test: random base64 that opens nothing.
+    random = np.random.default_rng(4)
+    lines = ["".join(random.choice([*"ABCXYZabcxyz0189+/"], n)) for n in (64, 64, 64, 22)]
+    lines[-1] += "=="
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    headers = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0123456789ABCDEF", ""]
+    cases = []
+    for gap in ("\n", "\r\n", "\n    ", "\\n", " ", "\n> "):
+        for head in ([], headers):
+            cases.append(gap.join([begin, *head, *lines, end]))
+            cases.append(gap.join([begin, *head, *lines]))
+            cases.append(gap.join([begin, *head, *lines[:2], lines[2][:9]]))
+    texts = [f"Keep this: {key}{after}" for key in cases for after in ("\nThen go on, please.", "")]
+    texts.append(f"{begin} opens a key file.")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    hidden = [row.text for row in secret_scan.redact_secrets(docs).orderBy("doc_id").collect()]
+    expected = [f"Keep this: <private_key>{after}" for _ in cases for after in ("\nThen go on, please.", "")]
+    assert hidden == [*expected, "<private_key> opens a key file."]
+
+
 def test_contamination_counts_words_in_windows(spark, docs, empty):
     item = " ".join(f"w{i}" for i in range(20))
     benchmark = spark.createDataFrame([("a", item), ("a", item), ("b", "short one"), ("c", None), (None, "x")], "item_id string, text string")

@@ -40,12 +40,22 @@ def any_case(word: str) -> str:
 KEYWORD = "(" + "|".join(map(any_case, ("password", "passwd", "secret", "token", "api_?key"))) + ")"
 ASSIGNED = KEYWORD + "[\"']?\\x20*[:=]\\x20*[\"']?"
 
+# A private key runs to its END line. Where that is missing, it runs on over its headers and base64: long runs of it, one
+# shorter rest behind them, and whatever fills a line. Line breaks may be escaped, and lines quoted or indented.
+KEY_BREAK = r"""(?:\s|\\+[nrt]|[">'#*|,])"""
+KEY_BODY = (
+    "(?:[^-]*+(?:-(?!----(?:BEGIN|END) )[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----"
+    f"|(?:{KEY_BREAK}++(?:Proc-Type|DEK-Info): *[A-Za-z0-9,-]+)*+"
+    f"(?:{KEY_BREAK}*+(?:[A-Za-z0-9+/=]{{16,}}+(?:[ \\t]+[A-Za-z0-9+/=]{{1,15}}+(?![A-Za-z0-9+/=]))?"
+    f"|[A-Za-z0-9+/=]++(?=[\"', \\t]*(?:[\\r\\n\\\\]|\\Z))))*+)"
+)
+
 # The first three rules are the base kinds, in this order.
 RULES = (
     Rule("assign", ASSIGNED + "([A-Za-z0-9+/_.=-]+)", 2, 6, ASSIGNED + "[A-Za-z0-9+/_.=-]{6}"),
     Rule("access", "AKIA[A-Z0-9]+", 0, 20, "AKIA[A-Z0-9]{16}"),
     Rule("hex", "[0-9a-f]+", 0, 24, "[0-9a-f]{24}"),
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 0, "-----BEGIN "),
+    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----" + KEY_BODY, 0, 0, "-----BEGIN "),
     Rule("code_host", "gh[pousr]_[A-Za-z0-9]+", 0, 40, "gh[pousr]_[A-Za-z0-9]"),
 )
 BASE_KINDS = ("assign", "access", "hex")
