@@ -123,6 +123,14 @@ def test_contamination_counts_words_in_windows(spark, docs, empty):
     assert decontamination.find_contamination(docs, empty.selectExpr("n_words as item_id", "text")).where("n_hit > 0").count() == 0
 
 
+def test_passages_of_items_without_an_id_are_hits(spark):
+    passage = " ".join(f"w{i}" for i in range(15))
+    benchmark = spark.createDataFrame([(None, passage), ("b", "other words")], "item_id string, text string")
+    docs = spark.createDataFrame([(1, passage + " end"), (2, "no such words")], "doc_id long, text string")
+    found = decontamination.find_contamination(docs, benchmark).orderBy("doc_id").collect()
+    assert [(r.n_hit, r.item_ids, r.contaminated) for r in found] == [(15, [], True), (0, [], False)]
+
+
 def plain_fingerprint(text):
     words = (text or "").encode().lower().split()
     shingles = [b" ".join(words[i : i + 3]) for i in range(max(len(words) - 2, 1))] if words else []

@@ -29,8 +29,8 @@ class WindowSet:
 
     found: dict[int, tuple[bytes, set[str]]] = field(default_factory=dict)
 
-    def add(self, name: int, text: bytes, item: str) -> None:
-        self.found.setdefault(name, (text, set()))[1].add(item)
+    def add(self, name: int, text: bytes, item: str | None) -> None:
+        self.found.setdefault(name, (text, set()))[1].update([item] if item is not None else [])
 
     def freeze(self) -> tuple[np.ndarray, np.ndarray]:
         """The sorted names and the quick test: which leading bits occur."""
@@ -40,11 +40,11 @@ class WindowSet:
         return names, slots
 
 
-def windows_of(items: list[tuple[str, str | None]]) -> dict[int, WindowSet]:
+def windows_of(items: list[tuple[str | None, str]]) -> dict[int, WindowSet]:
     """The windows of (item id, text) rows by their length in words."""
     sets: dict[int, WindowSet] = {}
     for item, text in items:
-        data = np.frombuffer((text or "").encode(), np.uint8)
+        data = np.frombuffer(text.encode(), np.uint8)
         words = split_words(data, np.array([0, len(data)]), PLAIN_WORDS, lower=True)
         length = min(WINDOW_WORDS, len(words.start))
         if length:
@@ -57,7 +57,7 @@ def words_text(words, first: int, length: int) -> bytes:
     return b" ".join(words.data[words.start[i] : words.end[i]].tobytes() for i in range(first, first + length))
 
 
-def mark_windows(docs: DataFrame, items: list[tuple[str, str | None]], text: str, keep: list[str]) -> DataFrame:
+def mark_windows(docs: DataFrame, items: list[tuple[str | None, str]], text: str, keep: list[str]) -> DataFrame:
     """``docs`` with word counts, a bitmap of the words inside windows, and the items that occur.
 
     What an earlier pass left in ``earlier_hits`` and ``earlier_items`` is joined in.
@@ -114,14 +114,15 @@ def find_contamination(
     ``item_ids`` lists the items with occurring windows (sorted as strings,
     each once), and ``contaminated`` says that at least one word in twenty is
     hit. A null, empty or wordless text has no words and is clean; wordless
-    items and items without an id match nothing. Repeated items count once.
+    items match nothing. Words of an item without an id are hit too, but
+    ``item_ids`` can't list it. Repeated items count once.
     ``keep`` names the columns of ``docs`` to keep; one named like a new
     column gives way to it.
 
     A benchmark of more than ``part_bytes`` is searched in parts of about
     that size, one after the other over the same documents.
     """
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").dropna()
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").dropna(subset=["text"])
     parts = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes + 1
     kept = docs.columns if keep is None else keep
     marked = docs
