@@ -159,6 +159,17 @@ def test_fingerprints_and_their_groups(spark, docs, empty, distance):
     assert simhash.remove_near_duplicates(empty).count() == 0
 
 
+def test_unrelated_texts_stay_without_ids_of_their_own(spark):
+    one, two, three = ("a calm sea under the moon", "seven red bricks on a cart", "prices rose again in spring")
+    rows = [(None, one), (None, two), (None, two), (4, one), (5, two + " today"), (5, three), (5, three), (6, three), (None, "last of all")]
+    docs = spark.createDataFrame([(text, doc_id) for doc_id, text in rows], "text string, doc_id long")
+    found = simhash.remove_near_duplicates(docs)
+    assert found.columns == docs.columns
+    assert sorted((r.text, r.doc_id) for r in found.collect()) == sorted(
+        [(one, 4), (two, None), (two + " today", 5), (three, 5), ("last of all", None)]
+    )
+
+
 def test_quality_is_learnt(spark, empty):
     rows = [(i, ("good calm words here " if i % 2 else "BUY!! NOW!! ") * (1 + i % 7), i * 3) for i in range(120)]
     docs = spark.createDataFrame([*rows, (500, None, None), (None, "", 1)], "doc_id long, text string, n_chars long")

@@ -168,6 +168,14 @@ def link_fingerprints(prints: DataFrame, distance: int = 2) -> DataFrame:
     return lists.select(F.array_min("members").alias("a"), F.explode("members").alias("b")).where("a != b").distinct()
 
 
+def placed_in_groups(prints: DataFrame, distance: int) -> DataFrame:
+    """``prints`` (one row for each ``fingerprint``) with ``group``, a long that all connected fingerprints share."""
+    groups = connected_groups(link_fingerprints(prints.select("fingerprint"), distance))
+    return prints.join(groups.withColumnRenamed("id", "fingerprint"), "fingerprint", "left").select(
+        *prints.columns, F.coalesce("group", "fingerprint").alias("group")
+    )
+
+
 def group_documents(fingerprinted: DataFrame, distance: int = 2, columns: list[str] | None = None) -> DataFrame:
     """``fingerprinted`` with ``component_id``, the smallest ``doc_id`` among the documents reachable by links.
 
@@ -177,10 +185,7 @@ def group_documents(fingerprinted: DataFrame, distance: int = 2, columns: list[s
     """
     kept = columns or [c for c in fingerprinted.columns if c.lower() != "component_id"]
     prints = saved(fingerprinted.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "fingerprints")
-    groups = connected_groups(link_fingerprints(prints.select("fingerprint"), distance))
-    placed = prints.join(groups.withColumnRenamed("id", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "first_id", F.coalesce("group", "fingerprint").alias("group")
-    )
+    placed = placed_in_groups(prints, distance)
     smallest = placed.groupBy("group").agg(F.min("first_id").alias("component_id"))
     named = placed.join(smallest, "group").select("fingerprint", "component_id")
     return fingerprinted.join(named, "fingerprint").select(*kept, "component_id")
@@ -191,9 +196,13 @@ def remove_near_duplicates(docs: DataFrame, text: str = "text", shingle_words: i
 
     Columns and their order stay. Of repeated rows with that id one stays.
     Documents without an id can't stand for a group that has ids; a group
-    without any keeps one of its documents.
+    without any keeps one of its documents. Unrelated texts are kept even if
+    they share an id or lack one.
     """
-    prints = saved(add_fingerprints(docs, text, ["doc_id"], shingle_words), "document-fingerprints")
-    chosen = group_documents(prints, distance).where("doc_id <=> component_id").select("doc_id").distinct()
-    first = docs.dropDuplicates(["doc_id"])
-    return first.join(chosen.withColumnRenamed("doc_id", "chosen_id"), F.expr("doc_id <=> chosen_id"), "left_semi").select(docs.columns)
+    # An id may be missing or shared, so a document goes by its id and text. Structs are equal where both lack an id.
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64(text).alias("text_name")).alias("key")
+    prints = saved(add_fingerprints(docs.select(key, F.col(text).alias("text")), "text", ["key"], shingle_words), "document-fingerprints")
+    firsts = saved(prints.groupBy("fingerprint").agg(F.min("key").alias("key")), "fingerprints")
+    chosen = placed_in_groups(firsts, distance).groupBy("group").agg(F.min("key").alias("key")).select("key")
+    rows = docs.select(key, F.struct(*docs.columns).alias("row"))
+    return rows.join(chosen, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
