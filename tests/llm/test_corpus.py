@@ -127,6 +127,13 @@ def test_near_vectors(spark):
     assert near_vectors.link_vectors(frame.limit(0)).count() == 0
 
 
+def test_every_vector_has_a_filter_in_each_code():
+    unit = np.random.default_rng(8).standard_normal((300, 24))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    found = near_vectors.CapFilters(24, 32).decode(unit, threshold=9.0)  # more than any vector scores
+    assert all((filters // 32**2).tolist() == [*range(near_vectors.CODES)] for filters in found)
+
+
 def test_long_chain_is_one_group(spark):
     links = spark.range(300).selectExpr("id as a", "id + 1 as b").union(spark.createDataFrame([(900, 901)], "a long, b long"))
     found = {row.id: row.group for row in groups.connected_groups(links).collect()}

@@ -60,17 +60,17 @@ class CapFilters:
         return float(np.median(best))
 
     def decode(self, unit: np.ndarray, threshold: float) -> list[np.ndarray]:
-        """Numbers of all filters that each unit vector exceeds, and of its best one in any case."""
+        """Numbers of all filters that each unit vector exceeds, and of its best one in each code in any case."""
         found: list[list[np.ndarray]] = [[] for _ in unit]
         for number, (rotation, one, two) in enumerate(self.codes()):
             turned = unit @ rotation
             scores = turned[:, : one.shape[1]] @ one.T, turned[:, one.shape[1] :] @ two.T
             for row, (a, b) in enumerate(zip(*scores)):
-                least = min(threshold, a.max() + b.max())
-                near_a, near_b = np.flatnonzero(a >= least - b.max()), np.flatnonzero(b >= least - a.max())
-                i, j = np.nonzero(np.add.outer(a[near_a], b[near_b]) >= least)
-                found[row].append((number * self.size + near_a[i]) * self.size + near_b[j])
-        return [np.sort(np.concatenate(f)) for f in found]
+                near_a, near_b = np.flatnonzero(a >= threshold - b.max()), np.flatnonzero(b >= threshold - a.max())
+                i, j = np.nonzero(np.add.outer(a[near_a], b[near_b]) >= threshold)
+                i, j = np.append(near_a[i], a.argmax()), np.append(near_b[j], b.argmax())
+                found[row].append((number * self.size + i) * self.size + j)
+        return [np.unique(np.concatenate(f)) for f in found]
 
 
 def link_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
