@@ -1,15 +1,15 @@
 """Removing long byte strings that occur more than once anywhere in a corpus.
 
-The starts of strings are ranked by prefix doubling, as in building a suffix
-array: the name of ``2n`` bytes from a place on is made of the names of its
-halves. Spark sorts the named places, and a place whose name is unique leaves, since no longer
+Strings of a few fixed lengths are named and their names looked up across the
+corpus. Names are made by doubling: that of ``2n`` bytes from a place on is made
+of the names of its halves. A place whose name is unique leaves, since no longer
 string from there can repeat.
 
-Not all places need to be sorted. Places chosen by their content are the same in
+Not all places need to be looked up. Places chosen by their content are the same in
 every copy of a string. If a chosen place has a unique name, so have all
 strings that hold it; if the name of a string longer than the threshold
 repeats, so do all the strings inside it. The strings that neither rule
-settles, mostly at the edges of repeated text, are sorted one by one, together
+settles, mostly at the edges of repeated text, are looked up one by one, together
 with the settled ones that may equal them.
 """
 
