@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickhouse.llm import decontamination, language_model, near_vectors, passages, pieces, quality, repeats, secret_scan, simhash, token_files
+from tickhouse.llm import (
+    decontamination, language_model, near_vectors, passages, pieces, quality, repeats, repetition, search, secret_scan, simhash, token_files,
+)
 from tickhouse.llm.groups import saved
 from tickhouse.plans.workspace import new_folder
 from tickhouse.sources.tables import read_table
@@ -81,3 +83,17 @@ def score_by_language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every text's log10 probability, learnt from nine tenths of the ids."""
     docs = read_table(spark, tables_dir, "documents").withColumn("held_out", quality.held_out(10, 0))
     return language_model.score_texts(docs)
+
+
+def search_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    docs, benchmark = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return search.rank_documents(docs, benchmark)
+
+
+def judge_repetition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much every document repeats itself, and whether it may stay."""
+    return repetition.judge_repetition(read_table(spark, tables_dir, "documents"), keep=OWN).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "repeated_run_share", "top_run_share", "repeated_line_share",
+    )

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 K1, K2, K3 = (np.uint64(k) for k in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 HALF = np.uint64(32)
+LONG_BYTES = 1024  # longer strings are named one by one
 # Keeps the first n of eight little-endian bytes.
 FIRST_BYTES = np.array([(1 << (8 * n)) - 1 for n in range(9)], dtype=np.uint64)
 LOWER_ASCII = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
@@ -57,17 +58,28 @@ def eights(data: np.ndarray) -> np.ndarray:
     return np.ndarray((len(data) + 1,), "<u8", padded, strides=(1,))
 
 
+def name_long(string: np.ndarray) -> np.uint64:
+    """A long string's name: neighbouring names are paired until one is left."""
+    names = np.concatenate([string, np.zeros(-len(string) % 8, np.uint8)]).view("<u8")
+    while len(names) > 1:
+        names = np.append(names, np.zeros(len(names) % 2, names.dtype))
+        names = pair(names[::2], names[1::2])
+    return pair(np.array([len(string)], np.uint64), names)[0]
+
+
 def name_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Names of the strings ``data[start:end]``."""
     view, length = eights(data), end - start
     names = pair(length.astype(np.uint64), view[start] & FIRST_BYTES[np.minimum(length, 8)])
-    rows = np.flatnonzero(length > 8)
+    rows = np.flatnonzero((length > 8) & (length <= LONG_BYTES))
     # Longer strings go on in steps of eight bytes, with ever fewer of them left.
     offset = 8
     while len(rows):
         rest = length[rows] - offset
         names[rows] = pair(names[rows], view[start[rows] + offset] & FIRST_BYTES[np.minimum(rest, 8)])
         rows, offset = rows[rest > 8], offset + 8
+    for row in np.flatnonzero(length > LONG_BYTES).tolist():
+        names[row] = name_long(data[start[row] : end[row]])
     return names
 
 
