@@ -14,7 +14,7 @@ from tickhouse.llm import decontamination, pieces, quality, secret_scan, simhash
 
 # Texts made up for these tests, odd ones among them.
 TEXTS = ["", " ", "a", "a  b", " a\n b ", "naïve café\tx", "漢字 and ▁ marks <s>", "One two three. " * 40, "x" * 3000, None,
-         "One two three. " * 40, "don't stop, it's 12:30!\n\n  end"]
+         "One two three. " * 40, "don't stop, it's 12:30!\n\n  end", "one <|endoftext|>two<|endoftext|>"]
 SCHEMA = "doc_id long, text string, n_words string"
 
 
@@ -46,7 +46,6 @@ def test_pieces_match_the_library(docs, empty):
 def test_token_files_round_trip(spark, docs, empty, tmp_path):
     path = tokenizer("byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
-    library.encode_special_tokens = True
     token_files.write_token_files(docs, path, 2, str(tmp_path / "files"))
     found = sorted(token_files.read_token_files(spark, str(tmp_path / "files")).collect(), key=lambda row: row.start)
     texts, start = {row.doc_id: row.text for row in docs.collect()}, 0

@@ -1,19 +1,21 @@
 """Near-duplicate documents by SimHash fingerprints.
 
 A fingerprint has one bit for each of 64 votes over the hashes of a text's
-shingles. Documents within a few differing bits are linked. By the generalised
-pigeonhole principle, two fingerprints within ``d`` bits must agree to within
-``t[i]`` bits in some part ``i`` of the bits, for any limits with
-``sum(t[i] + 1) = d + 1``. Correlated bits go into one part, since they say
-little when taken apart, and the limits are chosen by dynamic programming so
-that as few fingerprints as possible meet. Those that meet nobody are done.
-The others are verified: within one or two bits of each other means having a
-common neighbour at one bit's distance at most.
+shingles. Documents within a few differing bits are linked. The bits are split
+into parts, correlated ones together, since they say little when taken apart.
+By the generalised pigeonhole principle two fingerprints within ``d`` bits agree
+in some parts, wherever they differ. Dynamic programming goes through the parts
+and shares the ``d`` bits out among them: a key covers the pairs that agree in its
+parts, however many of the bits are left for the others. It chooses the keys for
+which the fewest fingerprints are expected to meet, so a larger table gets longer
+keys. Those that meet nobody are done. The others are verified: within one or two
+bits of each other means having a common neighbour at one bit's distance at most.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,7 @@ from tickhouse.llm.groups import connected_groups, saved
 from tickhouse.llm.textbatch import LOWER_ASCII, annotate
 
 BITS = 64
+MOST_PARTS = 9
 LOWER = LOWER_ASCII.tobytes()
 
 
@@ -91,42 +94,34 @@ def correlated_parts(n: int, both: np.ndarray, parts: int) -> list[list[int]]:
     return groups
 
 
-def meeting_chance(both: np.ndarray, n: int, group: list[int], limit: int) -> float:
-    """Estimated chance that two fingerprints differ in at most ``limit`` bits of ``group``."""
-    share = np.diag(both)[group] / n
-    chances = np.array([1.0])
-    for differ in 2 * share * (1 - share):
-        chances = np.convolve(chances, [1 - differ, differ])
-    return float(chances[: limit + 1].sum())
-
-
-def allocate(n: int, both: np.ndarray, distance: int) -> list[tuple[list[int], int]]:
-    """The parts to probe and their limits (0 or 1 bit), with the least estimated work.
+def allocate(n: int, both: np.ndarray, distance: int) -> list[int]:
+    """The bits of each key to probe, as masks, with the least estimated work.
 
     Work is the number of probes plus that of verifying the fingerprints that
-    meet another. Dynamic programming runs over the parts with the limits
-    still to give out; a part may get none.
+    meet another by chance, per fingerprint.
     """
+    share = np.diag(both) / n
+    alike = 1 - 2 * share * (1 - share)  # the chance that two fingerprints agree in a bit
     plans = []
-    for parts in range((distance + 2) // 2, distance + 2):
+    for parts in range(distance + 1, MOST_PARTS + 1):
         groups = correlated_parts(n, both, parts)
-        best = {0: (0.0, [])}
-        for group in groups:
-            after: dict[int, tuple[float, list]] = {}
-            for given, (work, chosen) in best.items():
-                for limit in (-1, 0, 1):
-                    if limit < 0:
-                        option = work, chosen
-                    else:
-                        meet = min(1.0, n * meeting_chance(both, n, group, 2 * limit))
-                        option = work + (1 + limit * len(group)) + meet * (BITS + 1), [*chosen, (group, limit)]
-                    total = given + limit + 1
-                    if total <= distance + 1 and (total not in after or option[0] < after[total][0]):
-                        after[total] = option
-            best = after
-        if distance + 1 in best:
-            plans.append(best[distance + 1])
-    return min(plans, key=lambda plan: plan[0])[1]
+        chances = [float(np.prod(alike[group])) for group in groups]
+
+        @lru_cache(None)
+        def cheapest(part: int, left: int, key: tuple[int, ...]) -> tuple[float, list[tuple[int, ...]]]:
+            """Keys for all pairs that agree on ``key`` and differ in ``left`` bits at most from ``part`` on."""
+            if not left:  # they agree on all the rest
+                key += tuple(range(part, parts))
+            met = min(1.0, n * float(np.prod([chances[i] for i in key])))
+            here = 1 + met * (BITS + 1), [key]
+            if not left or part == parts:
+                return here
+            same, other = cheapest(part + 1, left, (*key, part)), cheapest(part + 1, left - 1, key)
+            return min(here, (same[0] + other[0], same[1] + other[1]))
+
+        work, keys = cheapest(0, distance, ())
+        plans.append((work, [sum(1 << bit for part in key for bit in groups[part]) for key in keys]))
+    return min(plans)[1]
 
 
 def flips(value, bits: list[int]) -> list:
@@ -150,10 +145,8 @@ def link_fingerprints(prints: DataFrame, distance: int = 2) -> DataFrame:
     value = F.col("fingerprint")
     if not n or not distance:
         return prints.select(value.alias("a"), value.alias("b")).limit(0)
-    probes = []
-    for number, (bits, limit) in enumerate(allocate(n, both, distance)):
-        part = value.bitwiseAND(F.lit(as_long(sum(1 << bit for bit in bits))))
-        probes += [F.struct(F.lit(number).alias("part"), key.alias("key")) for key in [part, *flips(part, bits * limit)]]
+    masks = [F.lit(as_long(mask)) for mask in allocate(n, both, distance)]
+    probes = [F.struct(F.lit(i).alias("part"), value.bitwiseAND(mask).alias("key")) for i, mask in enumerate(masks)]
     probed = prints.select("fingerprint", F.explode(F.array(*probes)).alias("probe"))
     shared = probed.groupBy("probe").agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high"))
     met = probed.join(shared.where("low < high").select("probe"), "probe", "left_semi").select("fingerprint").distinct()

@@ -57,7 +57,8 @@ class TokenTable:
 
     def __init__(self, tokenizer_file: str) -> None:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        # Texts that name one of these are left to the tokenizer as a whole.
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         plain = pre_tokenizers.ByteLevel(add_prefix_space=False)
         # Splitting by word is sound only for plain byte-level tokenizers.
         self.by_word = (
@@ -83,7 +84,7 @@ class TokenTable:
         """The text's ids as little-endian 32-bit integers."""
         if not text:
             return b""
-        if not self.by_word:
+        if not self.by_word or any(token in text for token in self.added):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if TWO_BLANKS.search(text) and CROWDED_BLANK.search(text):
             return self.encode_piece(text)
