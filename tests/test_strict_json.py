@@ -13,6 +13,10 @@ VALUES = {
     "two objects in a row": ('{"coin_id":"a",%s},{"coin_id":"b",%s}' % (AT, AT), "malformed"),
     "closing brackets too many": ('{"coin_id":"a",%s} ]}' % AT, "malformed"),
     "a member after the object": ('{"coin_id":"a",%s},"b":1' % AT, "malformed"),
+    "a second array after the object": ('{"coin_id":"a",%s}],"x":[1' % AT, "malformed"),
+    "an imitated end": ('{"coin_id":"a",%s}],"end":1,"x":[1' % AT, "malformed"),
+    "the same array again": ('{"coin_id":"a",%s}],"only":[{"coin_id":"b"}' % AT, "malformed"),
+    "an array before another field": ('{"x":[1], "coin_id":"a",%s}' % AT, None),
     "cut short": ('{"coin_id":"a",%s' % AT, "malformed"),
     "the word null": ("null", "malformed"),
     "plus sign": ('{"coin_id":"a","current_price":+Infinity,%s}' % AT, "malformed"),
@@ -47,6 +51,8 @@ BODIES = {
     '\n[{"id":"a"},{"id":"b","market_cap":"7"}]\n': ("read", 2),
     "[]": ("read", 0),
     "[1,2]": ("read", 0),
+    '[{"id":"a","tags":["x"],"symbol":"s"}]': ("read", 1),
+    '[{"id":"a"}]],"x":[[1]': ("unparseable", 0),
     '[{"id":"a"}] trailing': ("unparseable", 0),
     '[{"id":"a"}][{"id":"b"}]': ("unparseable", 0),
     '[{"id":"a"},{"id":"b"': ("unparseable", 0),

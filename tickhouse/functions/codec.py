@@ -7,6 +7,8 @@ keep their values, and the message is flagged.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +29,10 @@ _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 _JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 # Number forms that the parser takes but JSON does not have: a plus sign, -INF.
 _LOOSE_NUMBER = r"[:,\[]\s*(?:\+|-INF)"
+# A text that closes its wrapper's array and opens another must hold this.
+_CLOSED_ARRAY = r'\]\s*,\s*"'
+# The field after the text. Its name is drawn anew for each process, so no text can hold it.
+_END = "end" + uuid.uuid4().hex
 # A non-finite double as Spark's JSON writer quotes it, to be written bare.
 _QUOTED_NON_FINITE = '"(' + "|".join(_DOUBLE_FIELDS) + ')":"(NaN|Infinity|-Infinity)"'
 
@@ -47,7 +53,8 @@ def one_json_value(text: Column, dtype: T.DataType, text_fields: list[str], numb
 
     The text is parsed as the only element of an array that an end marker
     follows, so text after the value, or a value cut short, loses the marker
-    or the element. Numbers in text fields keep their literal text, and quoted
+    or the element. A text that may have closed the array itself is
+    parsed only if the wrapper has no other fields. Numbers in text fields keep their literal text, and quoted
     numbers are no numbers. Project the result once, so the parser runs once.
     """
     literal = F.regexp_replace(
@@ -56,14 +63,20 @@ def one_json_value(text: Column, dtype: T.DataType, text_fields: list[str], numb
     # A string that starts with a question mark never converts to a number.
     marked = F.regexp_replace(literal, rf'(?<!\\)"({"|".join(number_fields)})"(\s*:\s*)"', '"$1"$2"?')
     loose = text.rlike(_LOOSE_NUMBER) & F.regexp_replace(text, _JSON_STRING, '""').rlike(_LOOSE_NUMBER)
-    wrapped = F.concat(F.lit('{"only":['), F.when(~loose, marked), F.lit('],"end":1}'))
-    schema = T.StructType().add("only", T.ArrayType(dtype)).add("end", "integer").add(_CORRUPT, "string")
+
+    def wrap(inner: Column) -> Column:
+        return F.concat(F.lit('{"only":['), inner, F.lit(f'],"{_END}":1}}'))
+
+    fields = F.json_object_keys(wrap(text))
+    alone = F.when(text.rlike(_CLOSED_ARRAY), fields.eqNullSafe(F.array(F.lit("only"), F.lit(_END)))).otherwise(True)
+    wrapped = wrap(F.when(~loose & alone, marked))
+    schema = T.StructType().add("only", T.ArrayType(dtype)).add(_END, "integer").add(_CORRUPT, "string")
     return F.from_json(wrapped, schema, JSON_OPTIONS)
 
 
 def value_of(parsed: Column) -> Column:
     """The value that ``one_json_value`` read, or null when the text was not one value of the type."""
-    return F.when(parsed["end"].isNotNull() & (F.size(parsed["only"]) == 1), F.get(parsed["only"], F.lit(0)))
+    return F.when(parsed[_END].isNotNull() & (F.size(parsed["only"]) == 1), F.get(parsed["only"], F.lit(0)))
 
 
 def _is_non_finite(value: Column) -> Column:

@@ -41,8 +41,8 @@ def _topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_topic(spark, tables_dir)
 
 
-def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return messages.valid_ticks(_topic(spark, tables_dir))
+def _valid(spark: SparkSession, tables_dir: str, fields: list[str] | None = None) -> DataFrame:
+    return messages.valid_ticks(_topic(spark, tables_dir), fields)
 
 
 def _dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,37 +128,37 @@ def change_24h_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def price_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consecutive valid ticks of one coin more than an hour apart (feed outages per coin)."""
     checkpoint_root(spark)
-    return messages.price_gaps(_valid(spark, tables_dir))
+    return messages.price_gaps(_valid(spark, tables_dir, ["coin_id"]))
 
 
 def load_clock(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each valid tick's wall-clock time, date, hour and trading session in the local zone."""
-    return messages.load_clock(_valid(spark, tables_dir), LOCAL_ZONE)
+    return messages.load_clock(_valid(spark, tables_dir, []), LOCAL_ZONE)
 
 
 def calendar_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calendar attributes of every UTC date with valid ticks, as the date dimension stores them."""
-    return messages.tick_dates(_valid(spark, tables_dir))
+    return messages.tick_dates(_valid(spark, tables_dir, []))
 
 
 def time_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Time-of-day attributes of each valid tick, as the time dimension stores them."""
-    return messages.tick_time_attributes(_valid(spark, tables_dir))
+    return messages.tick_time_attributes(_valid(spark, tables_dir, []))
 
 
 def trading_session_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid ticks per trading session of their UTC hour."""
-    return messages.trading_session_counts(_valid(spark, tables_dir))
+    return messages.trading_session_counts(_valid(spark, tables_dir, []))
 
 
 def market_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Market profile of every coin: fixed rank, cap category and placeholder labels."""
-    return messages.market_attributes(_valid(spark, tables_dir))
+    return messages.market_attributes(_valid(spark, tables_dir, ["coin_id"]))
 
 
 def first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Symbol, name, time and position of each coin's first valid tick, and its tick count."""
-    firsts = dimensions.first_seen(_valid(spark, tables_dir), "coin_id", ["symbol", "name"])
+    firsts = dimensions.first_seen(_valid(spark, tables_dir, ["coin_id", "symbol", "name"]), "coin_id", ["symbol", "name"])
     return firsts.select(
         "coin_id",
         "symbol",
@@ -173,13 +173,13 @@ def first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
 def new_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coins of valid ticks that the coin dimension does not hold yet, with their first and last time."""
     t = _warehouse_tables(spark, tables_dir)
-    return dimensions.new_members(_valid(spark, tables_dir), t["dim_coin"])
+    return dimensions.new_members(_valid(spark, tables_dir, ["coin_id"]), t["dim_coin"])
 
 
 def resolve_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Existing dimension keys of each valid tick by coin, date, hour and rank."""
     t = _warehouse_tables(spark, tables_dir)
-    keyed = dimensions.resolve_keys(_valid(spark, tables_dir), t)
+    keyed = dimensions.resolve_keys(_valid(spark, tables_dir, ["coin_id"]), t)
     return keyed.select("partition", "offset", "coin_key", "date_key", "time_key", "market_key")
 
 
@@ -246,6 +246,31 @@ def topic_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _loaded_rows(wh)
 
 
+def load_skipped_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load what another loader skipped or has not reached: all topic messages outside its record of read positions.
+
+    A second run finds nothing left; the result is the facts added, read back.
+    """
+    wh = _fresh_warehouse(spark, tables_dir)
+    topic = _topic(spark, tables_dir)
+    load.adopt_positions(wh, tables.read_table(spark, tables_dir, "consumed_offsets"))
+    load.backfill(wh, topic)
+    load.backfill(wh, topic)
+    return _loaded_rows(wh)
+
+
+def warehouse_upkeep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the topic in one batch per week, fold all batches together, and sum the facts up by date.
+
+    The second upkeep finds nothing to fold.
+    """
+    wh = _fresh_warehouse(spark, tables_dir)
+    load.load_by_week(wh, _topic(spark, tables_dir))
+    wh.fold_batches()
+    wh.fold_batches()
+    return reports.facts_by_date(wh.read("fact_prices"))
+
+
 def fact_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the topic's facts as batch 0: a first attempt dies after its dimension
     writes, the retry commits, a replay of batch 0 changes nothing. Returns the

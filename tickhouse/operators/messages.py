@@ -55,13 +55,16 @@ def reject_reason(fields: dict[str, Column], is_object: Column, event_instant: C
     )
 
 
-def check_messages(envelopes: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def check_messages(
+    envelopes: DataFrame, keep: list[str] | None = None, only: list[str] | None = None
+) -> DataFrame:
     """Decode and validate every message.
 
     Output: ``partition, offset, timestamp, key, key_text, value_text``, the ten
     decoded tick fields, ``flagged``, ``event_time`` (UTC wall clock of
     ``recorded_at``, null when unparseable) and ``reason`` (null for a valid
-    tick). ``keep`` names extra envelope columns to carry through.
+    tick). ``keep`` names extra envelope columns to carry through; ``only``
+    names the columns that the caller needs, so that no others are carried.
     """
     keep = keep or []
     base = envelopes.select(
@@ -91,13 +94,12 @@ def check_messages(envelopes: DataFrame, keep: list[str] | None = None) -> DataF
         reject_reason(fields, F.col("is_object"), instant).alias("reason"),
     )
     # Filters on reason must not be pushed into the parse.
-    return fence(checked)
+    return fence(checked.select(*only) if only else checked)
 
 
 def decode_ticks(envelopes: DataFrame) -> DataFrame:
     """One row per message: position, key text, the ten typed fields, flagged."""
-    checked = check_messages(envelopes)
-    return checked.select("partition", "offset", "key_text", *schemas.TICK_NAMES, "flagged")
+    return check_messages(envelopes, only=["partition", "offset", "key_text", *schemas.TICK_NAMES, "flagged"])
 
 
 def rejected(checked: DataFrame) -> DataFrame:
@@ -111,12 +113,15 @@ def valid(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNull()).select("partition", "offset", *fields, "event_time")
 
 
-def valid_ticks(envelopes: DataFrame) -> DataFrame:
-    return valid(check_messages(envelopes))
+def valid_ticks(envelopes: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """Typed, valid ticks; ``fields`` names the tick fields needed besides position and time (default: all)."""
+    fields = [name for name in schemas.TICK_NAMES if name != "recorded_at"] if fields is None else fields
+    columns = ["partition", "offset", *fields, "event_time"]
+    return check_messages(envelopes, only=[*columns, "reason"]).where(F.col("reason").isNull()).select(*columns)
 
 
 def reject_bad_ticks(envelopes: DataFrame) -> DataFrame:
-    return rejected(check_messages(envelopes))
+    return rejected(check_messages(envelopes, only=["partition", "offset", "reason", "value_text"]))
 
 
 def message_view(envelopes: DataFrame) -> DataFrame:

@@ -77,6 +77,15 @@ def orphan_facts(
     return checked.select("fact_id", F.inline(F.array_compact(F.array(*missing))))
 
 
+def facts_by_date(facts: DataFrame) -> DataFrame:
+    """Facts, those with a price, and exact volume per date of recorded_at: what an upkeep must leave as it was."""
+    return facts.groupBy(F.to_date("recorded_at").alias("full_date")).agg(
+        F.count(F.lit(1)).alias("facts"),
+        F.count("current_price").alias("priced_facts"),
+        F.sum(F.col("volume").cast("decimal(38,0)")).cast("decimal(38,0)").alias("volume_sum"),
+    )
+
+
 def session_high_low(view: DataFrame) -> DataFrame:
     """Highest and lowest price and tick count per coin, date and trading session."""
     return view.groupBy("coin_id", "full_date", "trading_session").agg(

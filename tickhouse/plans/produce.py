@@ -89,8 +89,7 @@ def load_snapshots(wh: Warehouse, responses: DataFrame, writer: str = "snapshots
         received, rejected = int(counts["received"]), int(counts["rejected"])
         if received == 0:
             return None
-        committed = wh.committed_batches()
-        batch_id = (max(committed) + 1) if committed else 0
+        batch_id = wh.next_batch_id()
         ticks = checked.where(F.col("reason").isNull())
         quarantine = checked.where(F.col("reason").isNotNull()).select(
             F.lit(None).cast("int").alias("partition"),

@@ -1,19 +1,29 @@
 """The star-schema warehouse as Parquet tables with a batch commit protocol.
 
-Layout under ``root`` (``A`` is a fresh id for every attempt at a batch)::
+Layout under ``root`` (``E`` counts the upkeeps before a batch, ``A`` is a fresh id for every attempt at it)::
 
-    dim_coin/batch_id=N/attempt=A/...            new coin rows of load batch N
-    dim_date/batch_id=N/attempt=A/...            (likewise for dim_date, dim_time, dim_market)
-    fact_prices/batch_id=N/attempt=A/fact_date=D/...   new facts, split by UTC date
-    quarantine/batch_id=N/attempt=A/...          rejected messages with their reason
-    consumed/batch_id=N/attempt=A/...            source positions the batch consumed
-    batch_audit/batch_id=N/attempt=A/...         one audit row, written last
+    dim_coin/epoch=E/batch_id=N/attempt=A/...       new coin rows of load batch N
+    dim_date/epoch=E/batch_id=N/attempt=A/...       (likewise for dim_date, dim_time, dim_market)
+    fact_prices/epoch=E/batch_id=N/attempt=A/...    new facts
+    quarantine/epoch=E/batch_id=N/attempt=A/...     rejected messages with their reason
+    consumed/epoch=E/batch_id=N/attempt=A/...       source positions the batch consumed
+    batch_audit/epoch=E/batch_id=N/attempt=A/...    one audit row, written last
+    folds/F/<table>/...                             the rows of many batches, folded together
+    manifest/version=E/attempt=A/...                which folds hold which batches
 
 A batch becomes visible only when an audit row names its attempt, so an
 attempt that fails part-way stays invisible and a retry writes a new
 attempt beside it; nothing is ever overwritten or deleted. Readers keep only
 committed attempts, which Spark turns into partition pruning.
 
+``fold_batches`` keeps reads fast for a loader that never stops. It writes the
+rows of all batches since the last upkeep into one fold, together with older
+folds that are not much larger, so the number of folds grows with the logarithm
+of the facts and each fact is rewritten as seldom. The new manifest is one row,
+written last: readers switch to the fold at once, or not at all if the upkeep
+stopped before. They list only the folds and the two newest epochs. The
+older of these two may still get a batch that began before the upkeep.
+
 Tables written earlier by another loader can be attached as a read-only
 *seed*: they are read in place and unioned with the committed batches.
 """
@@ -22,6 +32,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -49,18 +60,38 @@ QUARANTINE = T.StructType(
 CONSUMED = T.StructType(
     [
         T.StructField("partition", T.IntegerType()),
-        T.StructField("min_offset", T.LongType()),
-        T.StructField("max_offset", T.LongType()),
+        # Which of a bucket's offsets were read, one bit for each.
+        T.StructField("bucket", T.LongType()),
+        T.StructField("offsets", T.BinaryType()),
         T.StructField("response_id", T.LongType()),
         T.StructField("messages", T.LongType()),
     ]
 )
 _LINEAGE_TYPES = {"batch_id": T.LongType(), **{f.name: f.dataType for f in schemas.FACT_LINEAGE.fields}}
+# Folds from the largest to the newest, and what readers must know about the batches in them.
+MANIFEST = T.StructType(
+    [
+        T.StructField("version", T.LongType()),
+        T.StructField("folds", T.ArrayType(T.StringType())),
+        T.StructField("fold_facts", T.ArrayType(T.LongType())),
+        # Attempts of the epoch before this version that are in a fold.
+        T.StructField("folded_attempts", T.ArrayType(T.StringType())),
+        T.StructField("last_batch", T.LongType()),
+        T.StructField("max_fact_id", T.LongType()),
+        T.StructField("writers", T.ArrayType(T.StringType())),
+    ]
+)
+# An older fold joins the next one unless it has more than this many times its facts.
+FOLD_RATIO = 2
 AUDIT_FILE = T.StructType(
     [f for f in schemas.BATCH_AUDIT.fields if f.name != "batch_id"] + [T.StructField("writer", T.StringType())]
 )
 
 
+class StaleAttempt(RuntimeError):
+    """The warehouse was folded twice while a batch was being written; the batch must be retried."""
+
+
 class SchemaMismatch(ValueError):
     """A stored table does not have its declared columns and types."""
 
@@ -98,6 +129,20 @@ _FILE_SCHEMAS = {
 }
 
 
+@dataclass
+class _State:
+    """What a reader needs to find the committed rows: the manifest and the committed batches after it."""
+
+    version: int = 0
+    folds: list[str] = field(default_factory=list)
+    fold_facts: list[int] = field(default_factory=list)
+    last_batch: int = -1
+    max_fact_id: int = 0
+    writers: set[str] = field(default_factory=set)
+    # One audit row per batch since the last upkeep.
+    batches: list = field(default_factory=list)
+
+
 @dataclass
 class Warehouse:
     """A warehouse root folder, optionally seeded with tables written by another loader."""
@@ -105,65 +150,87 @@ class Warehouse:
     spark: SparkSession
     root: str
     seed: dict[str, str] = field(default_factory=dict)
-    _audit_rows: list | None = field(default=None, init=False, repr=False)
+    _known: _State | None = field(default=None, init=False, repr=False)
 
     def path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
 
     # ---- reading -------------------------------------------------------
-    @staticmethod
-    def new_attempt() -> str:
-        """A fresh attempt id (letters first, so it is never read as a number)."""
-        return "a" + uuid.uuid4().hex
-
-    def _read_batches(self, table: str, attempts: list[str] | None) -> DataFrame | None:
-        file_schema = _FILE_SCHEMAS[table]
-        partition_cols = [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())]
-        if table == "fact_prices":
-            partition_cols.append(T.StructField("fact_date", T.DateType()))
-        full = T.StructType(list(file_schema.fields) + partition_cols)
+    def new_attempt(self) -> str:
+        """A fresh attempt id, led by the epoch that its files go to."""
+        return f"e{self._state().version}-{uuid.uuid4().hex}"
+
+    def _parquet(self, schema: T.StructType, base: str, *paths: str) -> DataFrame | None:
+        """Parquet files of a declared schema, or None where there are none yet."""
         try:
-            df = self.spark.read.schema(full).option("basePath", self.path(table)).parquet(self.path(table))
+            return self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
                 return None
             raise
-        if attempts is not None:
-            df = df.where(F.col("attempt").isin(attempts))
-        return df
+
+    def _unfolded(self, table: str, version: int) -> DataFrame | None:
+        """Rows of a table in the two newest epochs, those of failed attempts among them."""
+        places = [("epoch", T.LongType()), ("batch_id", T.LongType()), ("attempt", T.StringType())]
+        schema = T.StructType([*_FILE_SCHEMAS[table].fields, *[T.StructField(*place) for place in places]])
+        base = self.path(table)
+        return self._parquet(schema, base, f"{base}/epoch={{{max(version - 1, 0)},{version}}}")
+
+    def _folded(self, table: str, folds: list[str]) -> DataFrame:
+        places = [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())]
+        schema = T.StructType([*_FILE_SCHEMAS[table].fields, *places])
+        return self.spark.read.schema(schema).parquet(*[f"{self.path('folds')}/{fold}/{table}" for fold in folds])
+
+    def _manifest(self):
+        """The newest manifest row, or None before the first upkeep."""
+        stored = self._parquet(T.StructType([*MANIFEST.fields, T.StructField("attempt", T.StringType())]), self.path("manifest"), self.path("manifest"))
+        return None if stored is None else stored.orderBy(F.col("version").desc(), "attempt").first()
+
+    def _state(self) -> _State:
+        """Where the committed rows are, read once until this loader's next commit."""
+        if self._known is None:
+            newest = self._manifest()
+            state = _State()
+            folded: list[str] = []
+            if newest is not None:
+                state = _State(newest["version"], newest["folds"], newest["fold_facts"], newest["last_batch"],
+                               newest["max_fact_id"], {*newest["writers"]})
+                folded = newest["folded_attempts"]
+            audit = self._unfolded("batch_audit", state.version)
+            if audit is not None:
+                first: dict[int, object] = {}
+                for row in audit.where(~F.col("attempt").isin(folded)).orderBy("attempt").collect():
+                    first.setdefault(row["batch_id"], row)
+                state.batches = list(first.values())
+            self._known = state
+        return self._known
+
+    def _committed(self, table: str, before: int | None = None) -> DataFrame | None:
+        """Rows of committed batches (those before ``before``) with their ``batch_id`` and ``attempt``."""
+        state = self._state()
+        parts = []
+        if state.folds:
+            folded = self._folded(table, state.folds)
+            parts.append(folded if before is None or before > state.last_batch else folded.where(F.col("batch_id") < before))
+        attempts = [row["attempt"] for row in state.batches if before is None or row["batch_id"] < before]
+        unfolded = self._unfolded(table, state.version) if attempts else None
+        if unfolded is not None:
+            parts.append(unfolded.where(F.col("attempt").isin(attempts)).drop("epoch"))
+        return reduce(DataFrame.unionByName, parts) if parts else None
 
     def audit(self) -> DataFrame:
         """Audit rows of committed batches (the first committed attempt of each)."""
-        df = self._read_batches("batch_audit", None)
-        if df is None:
-            schema = T.StructType(
-                list(AUDIT_FILE.fields)
-                + [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())]
-            )
-            return literal_frame(self.spark, [], schema)
-        first = df.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-        return df.join(first, ["batch_id", "attempt"])
-
-    def _audit_summary(self) -> list:
-        """(batch_id, writer, max_fact_id, attempt, received, rejected, inserted) of every committed batch.
-
-        Read once until the next commit.
-
-        One small row per load batch, so it is fine to hold on the driver.
-        """
-        if self._audit_rows is None:
-            self._audit_rows = self.audit().select(
-                "batch_id", "writer", "max_fact_id", "attempt", "received", "rejected", "inserted"
-            ).collect()
-        return self._audit_rows
+        rows = self._committed("batch_audit")
+        return self._nothing("batch_audit") if rows is None else rows
 
     def committed_batches(self) -> list[int]:
-        """Ids of committed batches."""
-        return sorted({r[0] for r in self._audit_summary()})
+        """Ids of all committed batches, for inspection."""
+        return sorted(row[0] for row in self.audit().select("batch_id").collect())
 
-    def committed_attempts(self, before: int | None = None) -> list[str]:
-        """Attempt ids whose rows are visible (those of batches before ``before`` only, when given)."""
-        return sorted(r[3] for r in self._audit_summary() if before is None or r[0] < before)
+    def next_batch_id(self) -> int:
+        """The id after the highest committed one."""
+        state = self._state()
+        return max([state.last_batch, *[row["batch_id"] for row in state.batches]]) + 1
 
     def seed_table(self, table: str) -> DataFrame | None:
         """A seed table read in place, checked against its declared schema."""
@@ -189,65 +256,115 @@ class Warehouse:
         parts: list[DataFrame] = []
         seed = self.seed_table(table) if include_seed and table in schemas.WAREHOUSE else None
         if seed is not None:
-            seed = seed.select(*columns, *[F.lit(None).cast(_LINEAGE_TYPES[n]).alias(n) for n in extra])
-            parts.append(seed)
-        committed = self.committed_attempts(before)
-        if committed:
-            batches = self._read_batches(table, committed)
-            if batches is not None:
-                parts.append(batches.select(*columns, *extra))
+            parts.append(seed.select(*columns, *[F.lit(None).cast(_LINEAGE_TYPES[n]).alias(n) for n in extra]))
+        batches = self._committed(table, before)
+        if batches is not None:
+            parts.append(batches.select(*columns, *extra))
         if not parts:
             empty = T.StructType(list(declared.fields) + [T.StructField(n, _LINEAGE_TYPES[n]) for n in extra])
             return literal_frame(self.spark, [], empty)
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
+        return reduce(DataFrame.unionByName, parts)
 
     def max_fact_id(self, before: int | None = None, seed_max: int | None = None) -> int:
         """Highest fact id, from the seed's id column and the committed audit rows.
 
         ``seed_max`` passes the seed's highest id when the caller already has it.
         """
-        best = 0
-        if seed_max is not None:
-            best = seed_max
-        else:
+        if seed_max is None:
             seed = self.seed_table("fact_prices")
-            if seed is not None:
-                best = int(seed.agg(F.max("fact_id")).first()[0] or 0)
-        for batch_id, _, top, *_ in self._audit_summary():
-            if (before is None or batch_id < before) and top is not None:
-                best = max(best, int(top))
-        return best
+            seed_max = 0 if seed is None else seed.agg(F.max("fact_id")).first()[0]
+        state = self._state()
+        found = [seed_max, *[row["max_fact_id"] for row in state.batches if before is None or row["batch_id"] < before]]
+        if before is None or before > state.last_batch:
+            found.append(state.max_fact_id)
+        else:
+            folded = self._folded("batch_audit", state.folds).where(F.col("batch_id") < before)
+            found.append(folded.agg(F.max("max_fact_id")).first()[0])
+        return max(int(top or 0) for top in found)
 
     # ---- writing -------------------------------------------------------
     def write_batch(self, table: str, df: DataFrame, batch_id: int, attempt: str) -> None:
         """Write this attempt's rows of a table into a folder of their own."""
-        file_schema = _FILE_SCHEMAS[table]
         have = set(df.columns)
         cols = [
             (F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in file_schema.fields
+            for f in _FILE_SCHEMAS[table].fields
         ]
-        writer = df.select(*cols, *(["fact_date"] if table == "fact_prices" else [])).write.mode("errorifexists")
-        if table == "fact_prices":
-            writer = writer.partitionBy("fact_date")
-        writer.parquet(f"{self.path(table)}/batch_id={batch_id}/attempt={attempt}")
+        df.select(*cols).write.mode("errorifexists").parquet(self._attempt_path(table, batch_id, attempt))
+
+    def _attempt_path(self, table: str, batch_id: int, attempt: str) -> str:
+        return f"{self.path(table)}/epoch={_epoch(attempt)}/batch_id={batch_id}/attempt={attempt}"
 
     def commit(
         self, batch_id: int, attempt: str, received: int, rejected: int, inserted: int, max_fact_id: int, writer: str
     ) -> None:
         """Write the audit row last: from now on the batch's attempt is visible."""
+        newest = self._manifest()
+        if newest is not None and newest["version"] > _epoch(attempt) + 1:
+            self._known = None
+            raise StaleAttempt(f"batch {batch_id} began before the last two upkeeps of {self.root}")
         row = [(received, rejected, inserted, max_fact_id, writer)]
         literal_frame(self.spark, row, AUDIT_FILE).coalesce(1).write.mode("errorifexists").parquet(
-            f"{self.path('batch_audit')}/batch_id={batch_id}/attempt={attempt}"
+            self._attempt_path("batch_audit", batch_id, attempt)
+        )
+        self._known = None
+
+    def fold_batches(self) -> bool:
+        """Fold the batches since the last upkeep together; False when there are none, and nothing changes.
+
+        Call it between batches, or beside a running loader. One upkeep may run at a time.
+        """
+        self._known = None
+        state = self._state()
+        if not state.batches:
+            return False
+        folds, sizes = [*state.folds], [*state.fold_facts]
+        facts, joined = sum(row["inserted"] for row in state.batches), []
+        while folds and sizes[-1] <= FOLD_RATIO * facts:
+            joined.append(folds.pop())
+            facts += sizes.pop()
+        fold = "f" + uuid.uuid4().hex
+        attempts = [row["attempt"] for row in state.batches]
+        for table in _FILE_SCHEMAS:
+            parts = [self._folded(table, joined)] if joined else []
+            fresh = self._unfolded(table, state.version)
+            if fresh is not None:
+                parts.append(fresh.where(F.col("attempt").isin(attempts)).drop("epoch"))
+            if not parts:  # no batch has written to this table yet
+                parts = [self._nothing(table)]
+            rows = reduce(DataFrame.unionByName, parts)
+            # Files of an even size; those of the facts cover a span of time each, which lets readers skip them.
+            even = rows.repartitionByRange("recorded_at", "fact_id") if table == "fact_prices" else rows.hint("rebalance")
+            even.write.mode("errorifexists").parquet(f"{self.path('folds')}/{fold}/{table}")
+        row = (
+            state.version + 1, [*folds, fold], [*sizes, facts],
+            [attempt for attempt in attempts if _epoch(attempt) == state.version],
+            self.next_batch_id() - 1, max([state.max_fact_id, *[int(r["max_fact_id"] or 0) for r in state.batches]]),
+            sorted(self.writers()),
+        )
+        literal_frame(self.spark, [row], MANIFEST).drop("version").coalesce(1).write.mode("errorifexists").parquet(
+            f"{self.path('manifest')}/version={row[0]}/attempt={fold}"
         )
-        self._audit_rows = None
+        self._known = None
+        return True
+
+    def _nothing(self, table: str) -> DataFrame:
+        places = [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())]
+        return literal_frame(self.spark, [], T.StructType([*_FILE_SCHEMAS[table].fields, *places]))
 
     def committed_row(self, batch_id: int):
-        """The audit summary row of a committed batch, or None."""
-        return next((r for r in self._audit_summary() if r[0] == batch_id), None)
+        """The audit row of a committed batch, or None."""
+        state = self._state()
+        if batch_id <= state.last_batch:  # perhaps in a fold: only a replayed batch asks this
+            folded = self._folded("batch_audit", state.folds).where(F.col("batch_id") == batch_id).first()
+            if folded is not None:
+                return folded
+        return next((row for row in state.batches if row["batch_id"] == batch_id), None)
 
     def writers(self) -> set[str]:
-        return {r[1] for r in self._audit_summary() if r[1] is not None}
+        state = self._state()
+        return state.writers | {row["writer"] for row in state.batches if row["writer"] is not None}
+
+
+def _epoch(attempt: str) -> int:
+    return int(attempt[1:].split("-")[0])
