@@ -16,14 +16,16 @@ from pyspark.sql import functions as F
 from tickhouse import schemas
 from tickhouse.functions.clock import iso_utc_text, parse_iso_instant
 from tickhouse.operators import dimensions, feed, market_history, messages, reports, snapshots
-from tickhouse.plans import load, produce, serve
+from tickhouse.plans import load, produce, repair, serve
 from tickhouse.plans.workspace import checkpoint_root, new_folder
 from tickhouse.sources import tables
 from tickhouse.functions.market import market_rank
 from tickhouse.sources.topic import FileTopic
+from tickhouse.streaming.alerts import read_alerts, start_alerts
 from tickhouse.streaming.archive import read_archive, start_archive
 from tickhouse.streaming.feed import FeedRefresher, pushed_feed
 from tickhouse.streaming.loader import run_until_caught_up
+from tickhouse.streaming.producer import start_producer
 from tickhouse.streaming.ticker import read_ticker, start_ticker
 
 # Zone used by the load-clock job.
@@ -344,6 +346,15 @@ def orphan_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.orphan_facts(t["fact_prices"], t["dim_coin"], t["dim_date"], t["dim_time"], t["dim_market"])
 
 
+def warehouse_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repair the given warehouse into new tables; every fact's fate and its keys, read back."""
+    root = new_folder(spark, "repaired")
+    repair.repair_warehouse(_warehouse_tables(spark, tables_dir), root)
+    return repair.read_judged(spark, root).select(
+        "fact_id", "kept", "coin_key", "date_key", "time_key", "market_key"
+    )
+
+
 def session_high_low(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Highest and lowest price and tick count per coin, date and trading session."""
     return reports.session_high_low(_dashboard(spark, tables_dir))
@@ -522,6 +533,22 @@ def snapshot_to_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- streams ----------------------------------------------------------------
 
 
+def snapshot_stream_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Follow the landed responses as a stream and publish watched ticks once; the messages decoded back."""
+    topic = FileTopic(new_folder(spark, "topic"))
+    responses = tables.stream_responses(spark, tables_dir)
+    for query in start_producer(responses, topic, new_folder(spark, "rejects"), new_folder(spark, "producer-checkpoint")):
+        query.awaitTermination()
+    return produce.published_ticks(topic.read(spark, headers=True))
+
+
+def price_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spells in which a coin's 24-hour change is 5 percent or more, kept up to date by the topic stream."""
+    path = new_folder(spark, "alerts")
+    start_alerts(tables.stream_topic(spark, tables_dir), path, new_folder(spark, "alerts-checkpoint")).awaitTermination()
+    return read_alerts(spark, path)
+
+
 def _stream_rows(wh) -> DataFrame:
     facts = load.loaded_facts(wh)
     return facts.select(

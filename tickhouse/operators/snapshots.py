@@ -60,8 +60,12 @@ def snapshot_rejects(responses: DataFrame) -> DataFrame:
     return failed.unionByName(unreadable).dropDuplicates(["response_id"])
 
 
-def snapshot_scan(responses: DataFrame) -> DataFrame:
-    """One typed row per coin record of every readable 200 response (each response once)."""
+def snapshot_scan(responses: DataFrame, coins: list[str] | None = None) -> DataFrame:
+    """One typed row per coin record of every readable 200 response (each response once).
+
+    ``coins`` keeps only records of these coins. Over a stream, a response that
+    lands again is recognised in later batches too.
+    """
     parsed = with_parsed_body(responses.where(F.col("status_code") == OK_STATUS)).where(
         F.col("_records").isNotNull()
     )
@@ -78,7 +82,8 @@ def snapshot_scan(responses: DataFrame) -> DataFrame:
         (F.col("_pos") + 1).cast("int").alias("position"),
         *[F.col("_rec")[name].alias(name) for name in _RECORD_NAMES],
     )
-    return records.dropDuplicates(["response_id", "position"])
+    watched = records if coins is None else records.where(F.col("id").isin(coins))
+    return watched.dropDuplicates(["response_id", "position"])
 
 
 def normalize_ticks(records: DataFrame) -> DataFrame:

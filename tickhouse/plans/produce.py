@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickhouse import schemas
 from tickhouse.functions import codec
 from tickhouse.functions.clock import parse_iso_instant, utc_date, utc_wall_clock
 from tickhouse.operators import messages, snapshots
+from tickhouse.operators.execution import with_size_check
 from tickhouse.plans.load import BatchResult, check_owner, load_ticks
 from tickhouse.sources.topic import FileTopic
 from tickhouse.sources.warehouse import Warehouse
@@ -20,19 +21,23 @@ SNAPSHOT_ORDER = ["event_time", "response_id", "position"]
 
 def watched_ticks(responses: DataFrame, currency: str = PRODUCER_CURRENCY, coins: list[str] | None = None):
     """Ticks of the watched coins from readable responses in one currency."""
-    records = snapshots.snapshot_scan(responses.where(F.col("vs_currency") == F.lit(currency)))
-    return snapshots.watchlist_filter(snapshots.normalize_ticks(records), coins)
+    listed = responses.where(F.col("vs_currency") == F.lit(currency))
+    return snapshots.normalize_ticks(snapshots.snapshot_scan(listed, coins or snapshots.WATCHLIST))
 
 
 def publish_snapshots(responses: DataFrame, topic: FileTopic, rejects_path: str) -> None:
-    """Publish watched INR ticks as keyed JSON messages; record unusable responses.
+    """Publish watched INR ticks as keyed JSON messages; record unusable responses."""
+    snapshots.snapshot_rejects(responses).write.mode("append").parquet(rejects_path)
+    publish_ticks(watched_ticks(responses), topic)
+
+
+def publish_ticks(ticks: DataFrame, topic: FileTopic) -> None:
+    """Publish ticks of snapshot records as keyed JSON messages.
 
     Each coin goes to one partition (explicit map, else a stable hash) and
     its messages take offsets in recorded_at order. Headers carry the
     response id and record position, so every message can be traced back.
     """
-    snapshots.snapshot_rejects(responses).write.mode("append").parquet(rejects_path)
-    ticks = watched_ticks(responses)
     encoded = snapshots.encode_ticks(ticks).withColumns(
         {
             "partition": snapshots.topic_partition(F.col("coin_id")),
@@ -45,13 +50,20 @@ def publish_snapshots(responses: DataFrame, topic: FileTopic, rejects_path: str)
     topic.publish(encoded, ["recorded_at", "coin_id", "response_id", "position"])
 
 
+def record_position() -> list[Column]:
+    """The response id and position that a published message names in its headers."""
+    header = F.map_from_entries("headers")
+    return [
+        header["response_id"].cast("string").cast("long").alias("response_id"),
+        header["position"].cast("string").cast("int").alias("position"),
+    ]
+
+
 def published_ticks(topic_messages: DataFrame) -> DataFrame:
     """Published messages decoded back into ticks with their response id and position."""
-    header = F.map_from_entries("headers")
     text = codec.utf8_text(F.col("value"))
     base = topic_messages.select(
-        header["response_id"].cast("string").cast("long").alias("response_id"),
-        header["position"].cast("string").cast("int").alias("position"),
+        *record_position(),
         codec.utf8_text(F.col("key")).alias("key"),
         text.alias("_text"),
     )
@@ -78,8 +90,10 @@ def check_snapshot_ticks(ticks: DataFrame) -> DataFrame:
 def load_snapshots(wh: Warehouse, responses: DataFrame, writer: str = "snapshots") -> BatchResult | None:
     """Load watched INR ticks of responses not loaded before as one new batch."""
     check_owner(wh, writer)
-    done = wh.read("consumed").where(F.col("response_id").isNotNull()).select("response_id")
-    fresh = responses.join(done, "response_id", "left_anti")
+    # The loaded ones among these responses are found by id alone, so that no body is shuffled.
+    landed = responses.select("response_id").distinct()
+    done = wh.read("consumed").select("response_id").join(with_size_check(landed), "response_id", "left_semi").distinct()
+    fresh = responses.join(with_size_check(done), "response_id", "left_anti")
     checked = check_snapshot_ticks(watched_ticks(fresh)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = checked.agg(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from tickhouse import schemas
 from tickhouse.operators.execution import spread
@@ -41,6 +42,16 @@ def seeded_warehouse(spark: SparkSession, tables_dir: str, root: str) -> Warehou
     return Warehouse(spark, root, {name: table_path(tables_dir, name) for name in WAREHOUSE_TABLES})
 
 
+def _stream(
+    spark: SparkSession, schema: T.StructType, path: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    # As a pattern the path may name a file, which a stream source refuses otherwise.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
+
+
 def stream_topic(
     spark: SparkSession, tables_dir: str, name: str = "tick_messages", max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -48,8 +59,11 @@ def stream_topic(
 
     The table may be one file or a folder of part files.
     """
-    reader = spark.readStream.schema(schemas.ENVELOPE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    # As a pattern the path may name a file, which a stream source refuses otherwise.
-    return reader.parquet(f"{table_path(tables_dir, name)[:-1]}[t]")
+    return _stream(spark, schemas.ENVELOPE, table_path(tables_dir, name), max_files_per_trigger)
+
+
+def stream_responses(
+    spark: SparkSession, tables_dir: str, name: str = "api_responses", max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Landed market-listing responses read as a stream."""
+    return _stream(spark, schemas.API_RESPONSE, table_path(tables_dir, name), max_files_per_trigger)
