@@ -23,6 +23,7 @@ from tickhouse.functions.market import market_rank
 from tickhouse.sources.topic import FileTopic
 from tickhouse.streaming.alerts import read_alerts, start_alerts
 from tickhouse.streaming.archive import read_archive, start_archive
+from tickhouse.streaming.dashboard import Dashboard
 from tickhouse.streaming.feed import FeedRefresher, pushed_feed
 from tickhouse.streaming.loader import run_until_caught_up
 from tickhouse.streaming.producer import start_producer
@@ -584,6 +585,17 @@ def feed_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pushed_feed(spark, last)
 
 
+def dashboard_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the topic into a seeded warehouse, every dashboard measure kept up to date; the summary per session."""
+    wh = _fresh_warehouse(spark, tables_dir)
+    dashboard = Dashboard(wh, new_folder(spark, "dashboard"))
+    dashboard()
+    run_until_caught_up(
+        tables.stream_topic(spark, tables_dir), wh, new_folder(spark, "loader-checkpoint"), on_commit=dashboard
+    )
+    return dashboard.read("session_summary")
+
+
 def live_ticker_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest valid tick per coin kept by a checkpointed streaming aggregation."""
     checkpoint_root(spark)
