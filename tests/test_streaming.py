@@ -1,5 +1,7 @@
 """Streams: loader, archive, live ticker and feed refresh."""
 
+import json
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from tickhouse.plans.workspace import new_folder
 from tickhouse.sources import tables
 from tickhouse.sources.topic import FileTopic
 from tickhouse.streaming.archive import read_archive, start_archive
-from tickhouse.streaming.feed import FeedRefresher
+from tickhouse.streaming.feed import FeedRefresher, follow_commits
 from tickhouse.streaming.loader import run_until_caught_up
 from tickhouse.streaming.ticker import read_ticker, start_ticker
 
@@ -109,7 +111,29 @@ def test_feed_refresh_pushes_latest_prices_after_each_commit(spark, data_root, l
     assert refresher.pushes == 3 and len(sender.received_rows) == 3
     last = sender.received_rows[-1]
     want = feed.latest_prices(wh.read("fact_prices"), wh.read("dim_coin"), wh.read("dim_market")).collect()
-    assert [tuple(r.values()) for r in __import__("json").loads(last[2])] == [tuple(r) for r in want]
+    assert [tuple(r.values()) for r in json.loads(last[2])] == [tuple(r) for r in want]
+
+
+def test_feed_follows_commits_as_its_own_process(spark, data_root):
+    """Loader and follower run in turns; each follower starts afresh from its folders."""
+    tables_dir, root = f"{data_root}/sf0.001", new_folder(spark, "test-followed")
+    topic, checkpoint, state = tables.read_topic(spark, tables_dir), new_folder(spark, "test-follower"), new_folder(spark, "test-feed-state")
+
+    def follow():
+        wh, sender = tables.seeded_warehouse(spark, tables_dir, root), serve.RecordingSender()
+        refresher = FeedRefresher(wh, sender, state=state)
+        follow_commits(wh, refresher, checkpoint).awaitTermination()
+        return refresher, sender
+
+    assert follow()[0].pushes == 0  # nothing is loaded yet
+    for i, drop in enumerate([topic.where("offset % 200 = 0"), topic.where("offset % 200 != 0")]):
+        wh = tables.seeded_warehouse(spark, tables_dir, root)
+        load.load_messages(wh, drop, i, "loader")
+        refresher, sender = follow()
+        assert refresher.pushes == 1 and refresher.held == i
+        want = feed.latest_prices(wh.read("fact_prices"), wh.read("dim_coin"), wh.read("dim_market")).collect()
+        assert [tuple(row.values()) for row in json.loads(sender.received_rows[-1][2])] == [tuple(row) for row in want]
+        assert follow()[0].pushes == 0
 
 
 def test_feed_push_fails_on_refusal(spark, data_root):

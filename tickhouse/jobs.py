@@ -128,6 +128,21 @@ def change_24h_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market_history.change_24h_check(_dashboard(spark, tables_dir))
 
 
+def top_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten biggest gainers and losers of every date."""
+    return market_history.top_movers(_dashboard(spark, tables_dir))
+
+
+def market_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cap-weighted index of the whole market per date."""
+    return market_history.market_index(_dashboard(spark, tables_dir))
+
+
+def coin_beta(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How closely each coin's daily returns follow bitcoin's."""
+    return market_history.coin_beta(_dashboard(spark, tables_dir))
+
+
 def price_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consecutive valid ticks of one coin more than an hour apart (feed outages per coin)."""
     checkpoint_root(spark)

@@ -83,6 +83,76 @@ def change_24h_check(view: DataFrame) -> DataFrame:
     )
 
 
+def _last_of_day(facts: DataFrame, *columns: str) -> DataFrame:
+    """Columns of each coin's latest fact per date; a fact without recorded_at is the earliest."""
+    last = F.max(F.struct("recorded_at", "fact_id", *columns)).alias("last")
+    return facts.groupBy("coin_id", "full_date").agg(last).select("coin_id", "full_date", *[f"last.{c}" for c in columns])
+
+
+def top_movers(view: DataFrame, places: int = 10) -> DataFrame:
+    """The coins with the largest gains and losses of every date, by their last 24-hour change of the day."""
+    change = F.col("price_change_24h")
+    known = view.where(F.col("full_date").isNotNull() & (F.abs(change) < float("inf")))
+    moved = _last_of_day(known, "price_change_24h", "current_price").where(change != 0)
+    directed = moved.withColumn("direction", F.when(change > 0, "up").otherwise("down"))
+    order = Window.partitionBy("full_date", "direction").orderBy(F.abs(change).desc(), "coin_id")
+    return directed.withColumn("position", F.row_number().over(order)).where(F.col("position") <= places).select(
+        "full_date", "direction", "position", "coin_id", "current_price", change.alias("change_24h")
+    )
+
+
+def market_index(view: DataFrame) -> DataFrame:
+    """Cap-weighted index of the market: 100 on the first date, then moved by the coins listed before.
+
+    A coin keeps its last cap until its next fact. Sums over all coins thus
+    change only by the coins with facts on a date, and are carried from date to date.
+    """
+    caps = _last_of_day(view.where(F.col("full_date").isNotNull() & (F.col("market_cap") > 0)), "market_cap")
+    cap = F.col("market_cap").cast("decimal(28,0)")
+    before = F.lag(cap).over(Window.partitionBy("coin_id").orderBy("full_date"))
+    dates = caps.select("full_date", cap.alias("cap"), before.alias("before")).groupBy("full_date").agg(
+        F.count_if(F.col("before").isNull()).alias("listed"),
+        F.coalesce(F.sum(F.when(F.col("before").isNull(), F.col("cap"))), F.lit(0)).alias("listed_cap"),
+        F.sum(F.col("cap") - F.coalesce("before", F.lit(0))).alias("change"),
+    )
+    # One row per date from here on.
+    so_far = Window.orderBy("full_date")
+    sums = dates.withColumns({"coins": F.sum("listed").over(so_far), "total": F.sum("change").over(so_far)})
+    ratio = (F.col("total") - F.col("listed_cap")).cast("double") / F.lag("total").over(so_far).cast("double")
+    moves = sums.withColumn("move", F.coalesce(F.ln(ratio), F.lit(0.0)))
+    return moves.select(
+        "full_date", "coins", F.col("total").cast("decimal(38,0)").alias("total_cap"),
+        (100 * F.exp(F.sum("move").over(so_far))).alias("index_value"),
+    )
+
+
+# Returns closer than this count as equal.
+EQUAL_RETURNS = 1e-9
+
+
+def coin_beta(view: DataFrame, market_coin: str = "bitcoin") -> DataFrame:
+    """Correlation and beta of each coin's daily returns with those of ``market_coin``, over the dates that have both."""
+    price = F.col("current_price")
+    closes = _last_of_day(view.where(F.col("full_date").isNotNull() & (price > 0) & (price < float("inf"))), "current_price")
+    by_date = Window.partitionBy("coin_id").orderBy("full_date")
+    day_before = F.lag("full_date").over(by_date) == F.date_sub("full_date", 1)
+    moves = closes.select("coin_id", "full_date", F.when(day_before, F.ln(price / F.lag(price).over(by_date))).alias("own"))
+    moves = moves.where(F.col("own").isNotNull())
+    # One row per date.
+    market = moves.where(F.col("coin_id") == market_coin).select("full_date", F.col("own").alias("market"))
+    both = moves.where(F.col("coin_id") != market_coin).join(F.broadcast(market), "full_date")
+
+    def varies(name: str):
+        return F.max(name) - F.min(name) >= EQUAL_RETURNS
+
+    spread = F.stddev_pop("own") * F.stddev_pop("market")
+    return both.groupBy("coin_id").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.when(varies("market") & varies("own"), F.try_divide(F.covar_pop("own", "market"), spread)).alias("correlation"),
+        F.when(varies("market"), F.try_divide(F.covar_pop("own", "market"), F.var_pop("market"))).alias("beta"),
+    )
+
+
 # ---- Reference SQL (DuckDB) stating what the reports above return ----------
 
 _VIEW = """
@@ -117,3 +187,41 @@ SELECT p.fact_id, p.coin_id, p.recorded_at, p.current_price, e.recorded_at AS ea
        100.0 * (p.current_price / e.price - 1) AS own_change, p.price_change_24h AS provider_change
 FROM p ASOF LEFT JOIN latest e ON p.coin_id = e.coin_id AND p.recorded_at - INTERVAL 24 HOURS >= e.recorded_at
 """
+
+_LAST_OF_DAY = """
+, l AS (SELECT *, row_number() OVER (PARTITION BY coin_id, full_date
+                                     ORDER BY recorded_at DESC NULLS LAST, fact_id DESC) AS age
+        FROM v WHERE full_date IS NOT NULL AND {used})
+, d AS (SELECT * FROM l WHERE age = 1)
+"""
+
+TOP_MOVERS_SQL = _VIEW + _LAST_OF_DAY.format(used="isfinite(price_change_24h)") + """
+, r AS (SELECT *, CASE WHEN price_change_24h > 0 THEN 'up' ELSE 'down' END AS direction,
+               row_number() OVER (PARTITION BY full_date, price_change_24h > 0
+                                  ORDER BY abs(price_change_24h) DESC, coin_id) AS place
+        FROM d WHERE price_change_24h <> 0)
+SELECT full_date, direction, place AS position, coin_id, current_price, price_change_24h AS change_24h
+FROM r WHERE place <= 10
+"""
+
+MARKET_INDEX_SQL = _VIEW + _LAST_OF_DAY.format(used="market_cap > 0") + """
+, dates AS (SELECT full_date, lag(full_date) OVER (ORDER BY full_date) AS previous FROM (SELECT DISTINCT full_date FROM d))
+, caps AS (SELECT t.full_date, t.previous, d.coin_id, max_by(d.market_cap, d.full_date) AS cap, min(d.full_date) AS since,
+                  max_by(d.market_cap, d.full_date) FILTER (d.full_date <= t.previous) AS before
+           FROM dates t JOIN d ON d.full_date <= t.full_date GROUP BY ALL)
+, s AS (SELECT full_date, count(*) AS coins, CAST(sum(cap) AS DECIMAL(38,0)) AS total_cap,
+               coalesce(CAST(sum(cap) FILTER (since <= previous) AS DOUBLE) / CAST(sum(before) AS DOUBLE), 1) AS ratio
+        FROM caps GROUP BY full_date)
+SELECT full_date, coins, total_cap, 100 * exp(sum(ln(ratio)) OVER (ORDER BY full_date)) AS index_value FROM s
+"""
+
+COIN_BETA_SQL = _VIEW + _LAST_OF_DAY.format(used="current_price > 0 AND isfinite(current_price)") + """
+, r AS (SELECT a.coin_id, a.full_date, ln(a.current_price / b.current_price) AS move
+        FROM d a JOIN d b ON a.coin_id = b.coin_id AND b.full_date = a.full_date - 1)
+SELECT o.coin_id, count(*) AS days,
+       CASE WHEN max(m.move) - min(m.move) >= 1e-9 AND max(o.move) - min(o.move) >= 1e-9
+            THEN corr(o.move, m.move) END AS correlation,
+       CASE WHEN max(m.move) - min(m.move) >= 1e-9 THEN covar_pop(o.move, m.move) / var_pop(m.move) END AS beta
+FROM r o JOIN r m ON m.coin_id = 'bitcoin' AND m.full_date = o.full_date
+WHERE o.coin_id <> 'bitcoin' GROUP BY o.coin_id
+"""

@@ -116,12 +116,23 @@ def refresh_dashboard(tables: dict[str, DataFrame], out_root: str) -> DataFrame:
 
 @dataclass
 class JdbcTarget:
-    """A relational table reached over JDBC (driver jar on the classpath)."""
+    """A relational table reached over JDBC (driver jar on the classpath).
+
+    Spark may run a writing task twice, so rows go to a staging table first and
+    one statement moves those that the target lacks, each once. ``execute`` runs a
+    statement on the same database and commits it, for example through a
+    connection of the caller's. The staging table is emptied by the next export.
+    """
 
     url: str
     table: str
+    execute: Callable[[str], None]
     properties: dict[str, str] = field(default_factory=dict)
 
+    @property
+    def staging(self) -> str:
+        return f"{self.table}_staging"
+
     def read(self, spark: SparkSession) -> DataFrame | None:
         try:
             return spark.read.jdbc(self.url, self.table, properties=self.properties)
@@ -130,8 +141,18 @@ class JdbcTarget:
                 return None
             raise
 
+    def move_statement(self) -> str:
+        """Standard SQL that adds the staged facts which the table does not hold."""
+        columns = ", ".join(field.name for field in schemas.FACT_PRICES.fields)
+        return (
+            f"INSERT INTO {self.table} ({columns}) SELECT DISTINCT {columns} FROM {self.staging} s "
+            f"WHERE NOT EXISTS (SELECT 1 FROM {self.table} t WHERE t.fact_id = s.fact_id)"
+        )
+
     def append(self, rows: DataFrame) -> None:
-        rows.write.jdbc(self.url, self.table, mode="append", properties=self.properties)
+        rows.limit(0).write.jdbc(self.url, self.table, mode="append", properties=self.properties)  # makes a missing table
+        rows.write.jdbc(self.url, self.staging, mode="overwrite", properties={**self.properties, "truncate": "true"})
+        self.execute(self.move_statement())
 
 
 @dataclass

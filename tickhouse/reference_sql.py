@@ -18,6 +18,9 @@ QUERIES: dict[str, str] = {
     "daily_volatility": market_history.DAILY_VOLATILITY_SQL,
     "market_dominance": market_history.MARKET_DOMINANCE_SQL,
     "change_24h_check": market_history.CHANGE_24H_CHECK_SQL,
+    "top_movers": market_history.TOP_MOVERS_SQL,
+    "market_index": market_history.MARKET_INDEX_SQL,
+    "coin_beta": market_history.COIN_BETA_SQL,
     "latest_prices": feed.LATEST_PRICES_SQL,
     "feed_projection": feed.FEED_PROJECTION_SQL,
     "coin_ticker": feed.COIN_TICKER_SQL,

@@ -4,7 +4,7 @@ Layout under ``root`` (``E`` counts the upkeeps before a batch, ``A`` is a fresh
 
     dim_coin/epoch=E/batch_id=N/attempt=A/...       new coin rows of load batch N
     dim_date/epoch=E/batch_id=N/attempt=A/...       (likewise for dim_date, dim_time, dim_market)
-    fact_prices/epoch=E/batch_id=N/attempt=A/...    new facts
+    fact_prices/epoch=E/batch_id=N/attempt=A/fact_date=D/...   new facts, split by UTC date
     quarantine/epoch=E/batch_id=N/attempt=A/...     rejected messages with their reason
     consumed/epoch=E/batch_id=N/attempt=A/...       source positions the batch consumed
     batch_audit/epoch=E/batch_id=N/attempt=A/...    one audit row, written last
@@ -172,9 +172,12 @@ class Warehouse:
     def _unfolded(self, table: str, version: int) -> DataFrame | None:
         """Rows of a table in the two newest epochs, those of failed attempts among them."""
         places = [("epoch", T.LongType()), ("batch_id", T.LongType()), ("attempt", T.StringType())]
+        if table == "fact_prices":
+            places.append(("fact_date", T.DateType()))
         schema = T.StructType([*_FILE_SCHEMAS[table].fields, *[T.StructField(*place) for place in places]])
         base = self.path(table)
-        return self._parquet(schema, base, f"{base}/epoch={{{max(version - 1, 0)},{version}}}")
+        stored = self._parquet(schema, base, f"{base}/epoch={{{max(version - 1, 0)},{version}}}")
+        return None if stored is None else stored.drop("fact_date")
 
     def _folded(self, table: str, folds: list[str]) -> DataFrame:
         places = [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())]
@@ -205,6 +208,10 @@ class Warehouse:
             self._known = state
         return self._known
 
+    def refresh(self) -> None:
+        """See what other processes have committed since the last read."""
+        self._known = None
+
     def _committed(self, table: str, before: int | None = None) -> DataFrame | None:
         """Rows of committed batches (those before ``before``) with their ``batch_id`` and ``attempt``."""
         state = self._state()
@@ -290,7 +297,12 @@ class Warehouse:
             (F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)
             for f in _FILE_SCHEMAS[table].fields
         ]
-        df.select(*cols).write.mode("errorifexists").parquet(self._attempt_path(table, batch_id, attempt))
+        rows = df.select(*cols)
+        if table == "fact_prices":
+            writer = rows.withColumn("fact_date", F.to_date("recorded_at")).write.partitionBy("fact_date")
+        else:
+            writer = rows.write
+        writer.mode("errorifexists").parquet(self._attempt_path(table, batch_id, attempt))
 
     def _attempt_path(self, table: str, batch_id: int, attempt: str) -> str:
         return f"{self.path(table)}/epoch={_epoch(attempt)}/batch_id={batch_id}/attempt={attempt}"
