@@ -144,12 +144,14 @@ def test_two_batches_into_an_empty_warehouse(spark):
         load.load_messages(wh, frames[0], 5, "another-checkpoint")
 
 
-def test_retry_after_a_failure_between_writes(spark, data_root):
+def test_retry_after_a_failure_between_writes(spark, data_root, monkeypatch):
     tables_dir = f"{data_root}/sf0.001"
     wh = jobs._fresh_warehouse(spark, tables_dir)
     topic = jobs._topic(spark, tables_dir)
-    with pytest.raises(load.InjectedFailure):
-        load.load_messages(wh, topic, 0, "w", fail_after_dimensions=True)
+    with monkeypatch.context() as patched:
+        patched.setattr(load, "_write_facts", lambda **_: 1 / 0)  # stops after the dimension writes
+        with pytest.raises(ZeroDivisionError):
+            load.load_messages(wh, topic, 0, "w")
     assert wh.committed_batches() == []
     assert wh.read("dim_coin").count() == pq.read_table(f"{tables_dir}/dim_coin.parquet").num_rows
     load.load_messages(wh, topic, 0, "w")

@@ -290,15 +290,9 @@ def warehouse_upkeep(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fact_append(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append the topic's facts as batch 0: a first attempt dies after its dimension
-    writes, the retry commits, a replay of batch 0 changes nothing. Returns the
-    whole fact table read back."""
+    """Append the topic's facts as batch 0; a replay of the batch changes nothing. The whole fact table read back."""
     wh = _fresh_warehouse(spark, tables_dir)
     topic = _topic(spark, tables_dir)
-    try:
-        load.load_messages(wh, topic, 0, "backfill", fail_after_dimensions=True)
-    except load.InjectedFailure:
-        pass
     load.load_messages(wh, topic, 0, "backfill")
     load.load_messages(wh, topic, 0, "backfill")
     return wh.read("fact_prices")
@@ -312,13 +306,9 @@ def batch_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def batch_commit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Commit the topic as one batch across a failure and a replay; rows per table and batch."""
+    """Commit the topic as one batch and replay it; rows per table and batch."""
     wh = _fresh_warehouse(spark, tables_dir)
     topic = _topic(spark, tables_dir)
-    try:
-        load.load_messages(wh, topic, 0, "backfill", fail_after_dimensions=True)
-    except load.InjectedFailure:
-        pass
     load.load_messages(wh, topic, 0, "backfill")
     load.load_messages(wh, topic, 0, "backfill")
     parts = []
