@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tickhouse import schemas
 from tickhouse.functions.clock import iso_utc_text, parse_iso_instant
 from tickhouse.operators import dimensions, feed, market_history, messages, reports, snapshots
-from tickhouse.plans import load, produce, repair, serve
+from tickhouse.plans import load, merge, produce, recover, repair, retention, serve
 from tickhouse.plans.workspace import checkpoint_root, new_folder
 from tickhouse.sources import tables
 from tickhouse.functions.market import market_rank
@@ -289,6 +289,39 @@ def warehouse_upkeep(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.facts_by_date(wh.read("fact_prices"))
 
 
+def merge_coins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the topic, then merge coins held under several spellings of one id; every coin and the key it went to.
+
+    The second merge finds nothing to do.
+    """
+    wh = _fresh_warehouse(spark, tables_dir)
+    load.backfill(wh, _topic(spark, tables_dir))
+    merge.merge_coins(wh)
+    merge.merge_coins(wh)
+    return merge.read_merges(wh)
+
+
+def recover_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the topic, then those of its rejected messages that can be mended; what became of every rejected message.
+
+    Coins are looked up in the given dimension. The second recovery loads nothing.
+    """
+    wh = _fresh_warehouse(spark, tables_dir)
+    load.backfill(wh, _topic(spark, tables_dir))
+    coins = _warehouse_tables(spark, tables_dir)["dim_coin"]
+    recover.recover_rejects(wh, coins)
+    recover.recover_rejects(wh, coins)
+    return recover.read_outcomes(wh)
+
+
+def fact_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the given facts older than 30 days by hourly candles per coin, read back; a second run changes nothing."""
+    wh = _fresh_warehouse(spark, tables_dir)
+    retention.retire_facts(wh)
+    retention.retire_facts(wh)
+    return retention.read_candles(wh)
+
+
 def fact_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the topic's facts as batch 0; a replay of the batch changes nothing. The whole fact table read back."""
     wh = _fresh_warehouse(spark, tables_dir)

@@ -26,6 +26,9 @@ older of these two may still get a batch that began before the upkeep.
 
 Tables written earlier by another loader can be attached as a read-only
 *seed*: they are read in place and unioned with the committed batches.
+
+``rewrite`` changes rows that are already there. It writes everything, the
+seed's rows included, into one new fold, and readers switch to it in the same way.
 """
 
 from __future__ import annotations
@@ -55,6 +58,9 @@ QUARANTINE = T.StructType(
         # The tick's coin id, or else the message key; null when both are missing or empty.
         T.StructField("coin_id", T.StringType()),
         T.StructField("ingest_date", T.DateType()),
+        T.StructField("sent_at", T.TimestampType()),
+        # True in a row that takes earlier rejects of its position out, as they have been loaded after all.
+        T.StructField("recovered", T.BooleanType()),
     ]
 )
 CONSUMED = T.StructType(
@@ -67,6 +73,38 @@ CONSUMED = T.StructType(
         T.StructField("messages", T.LongType()),
     ]
 )
+# Dimension rows of coins that were merged into others, with the number of facts that moved.
+COIN_MERGES = T.StructType(
+    [
+        T.StructField("coin_key", T.LongType()),
+        T.StructField("coin_id", T.StringType()),
+        T.StructField("kept_key", T.LongType()),
+        T.StructField("facts", T.LongType()),
+    ]
+)
+
+
+def _dated(value: T.DataType) -> T.StructType:
+    """A fact's value with what orders it among others."""
+    fields = [("recorded_at", T.TimestampNTZType()), ("fact_id", T.LongType()), ("value", value)]
+    return T.StructType([T.StructField(*each) for each in fields])
+
+
+# Hourly candles of facts that are no longer kept one by one. First and last values keep their place in time,
+# so that facts which come late can join an hour's candle.
+CANDLES = T.StructType(
+    [
+        T.StructField("coin_id", T.StringType()),
+        T.StructField("hour_start", T.TimestampNTZType()),
+        T.StructField("open", _dated(T.DoubleType())),
+        T.StructField("high_price", T.DoubleType()),
+        T.StructField("low_price", T.DoubleType()),
+        T.StructField("close", _dated(T.DoubleType())),
+        T.StructField("market_cap", _dated(T.LongType())),
+        T.StructField("volume", _dated(T.LongType())),
+        T.StructField("facts", T.LongType()),
+    ]
+)
 _LINEAGE_TYPES = {"batch_id": T.LongType(), **{f.name: f.dataType for f in schemas.FACT_LINEAGE.fields}}
 # Folds from the largest to the newest, and what readers must know about the batches in them.
 MANIFEST = T.StructType(
@@ -79,6 +117,8 @@ MANIFEST = T.StructType(
         T.StructField("last_batch", T.LongType()),
         T.StructField("max_fact_id", T.LongType()),
         T.StructField("writers", T.ArrayType(T.StringType())),
+        # Whether a rewrite has put the seed's rows into the folds.
+        T.StructField("rewritten", T.BooleanType()),
     ]
 )
 # An older fold joins the next one unless it has more than this many times its facts.
@@ -89,7 +129,7 @@ AUDIT_FILE = T.StructType(
 
 
 class StaleAttempt(RuntimeError):
-    """The warehouse was folded twice while a batch was being written; the batch must be retried."""
+    """The warehouse was folded twice, or rewritten, while a batch was being written; the batch must be retried."""
 
 
 class SchemaMismatch(ValueError):
@@ -126,7 +166,11 @@ _FILE_SCHEMAS = {
     "quarantine": QUARANTINE,
     "consumed": CONSUMED,
     "batch_audit": AUDIT_FILE,
+    "coin_merges": COIN_MERGES,
+    "candles": CANDLES,
 }
+# Tables that no batch writes to: they exist from the first rewrite on.
+_REWRITE_ONLY = {"coin_merges", "candles"}
 
 
 @dataclass
@@ -139,6 +183,7 @@ class _State:
     last_batch: int = -1
     max_fact_id: int = 0
     writers: set[str] = field(default_factory=set)
+    rewritten: bool = False
     # One audit row per batch since the last upkeep.
     batches: list = field(default_factory=list)
 
@@ -197,7 +242,7 @@ class Warehouse:
             folded: list[str] = []
             if newest is not None:
                 state = _State(newest["version"], newest["folds"], newest["fold_facts"], newest["last_batch"],
-                               newest["max_fact_id"], {*newest["writers"]})
+                               newest["max_fact_id"], {*newest["writers"]}, bool(newest["rewritten"]))
                 folded = newest["folded_attempts"]
             audit = self._unfolded("batch_audit", state.version)
             if audit is not None:
@@ -215,10 +260,14 @@ class Warehouse:
     def _committed(self, table: str, before: int | None = None) -> DataFrame | None:
         """Rows of committed batches (those before ``before``) with their ``batch_id`` and ``attempt``."""
         state = self._state()
+        if table in _REWRITE_ONLY:
+            return self._folded(table, state.folds) if state.rewritten else None
         parts = []
         if state.folds:
             folded = self._folded(table, state.folds)
-            parts.append(folded if before is None or before > state.last_batch else folded.where(F.col("batch_id") < before))
+            if before is not None and before <= state.last_batch:
+                folded = folded.where(F.col("batch_id").isNull() | (F.col("batch_id") < before))
+            parts.append(folded)
         attempts = [row["attempt"] for row in state.batches if before is None or row["batch_id"] < before]
         unfolded = self._unfolded(table, state.version) if attempts else None
         if unfolded is not None:
@@ -239,10 +288,14 @@ class Warehouse:
         state = self._state()
         return max([state.last_batch, *[row["batch_id"] for row in state.batches]]) + 1
 
+    def rewritten(self) -> bool:
+        """Whether rows have ever been changed by ``rewrite``."""
+        return self._state().rewritten
+
     def seed_table(self, table: str) -> DataFrame | None:
-        """A seed table read in place, checked against its declared schema."""
+        """A seed table read in place, checked against its declared schema; None once a rewrite has taken it over."""
         path = self.seed.get(table)
-        if path is None:
+        if path is None or self._state().rewritten:
             return None
         return read_checked(self.spark, path, table)
 
@@ -266,12 +319,24 @@ class Warehouse:
             parts.append(seed.select(*columns, *[F.lit(None).cast(_LINEAGE_TYPES[n]).alias(n) for n in extra]))
         batches = self._committed(table, before)
         if batches is not None:
+            if not include_seed:
+                batches = batches.where(F.col("batch_id").isNotNull())
+            if table == "quarantine":
+                batches = _still_rejected(batches)
             parts.append(batches.select(*columns, *extra))
         if not parts:
             empty = T.StructType(list(declared.fields) + [T.StructField(n, _LINEAGE_TYPES[n]) for n in extra])
             return literal_frame(self.spark, [], empty)
         return reduce(DataFrame.unionByName, parts)
 
+    def stored(self, table: str) -> DataFrame:
+        """All rows of a table with all their columns, ``batch_id`` and ``attempt`` (null: from the seed)."""
+        nothing = self._nothing(table)
+        seed = self.seed_table(table) if table in schemas.WAREHOUSE else None
+        batches = self._committed(table)
+        parts = [part for part in (seed, batches) if part is not None]
+        return reduce(lambda whole, part: whole.unionByName(part, allowMissingColumns=True), parts, nothing)
+
     def max_fact_id(self, before: int | None = None, seed_max: int | None = None) -> int:
         """Highest fact id, from the seed's id column and the committed audit rows.
 
@@ -282,7 +347,7 @@ class Warehouse:
             seed_max = 0 if seed is None else seed.agg(F.max("fact_id")).first()[0]
         state = self._state()
         found = [seed_max, *[row["max_fact_id"] for row in state.batches if before is None or row["batch_id"] < before]]
-        if before is None or before > state.last_batch:
+        if before is None or before > state.last_batch or state.rewritten:
             found.append(state.max_fact_id)
         else:
             folded = self._folded("batch_audit", state.folds).where(F.col("batch_id") < before)
@@ -338,27 +403,46 @@ class Warehouse:
         fold = "f" + uuid.uuid4().hex
         attempts = [row["attempt"] for row in state.batches]
         for table in _FILE_SCHEMAS:
+            if table in _REWRITE_ONLY and not state.rewritten:
+                continue
             parts = [self._folded(table, joined)] if joined else []
             fresh = self._unfolded(table, state.version)
             if fresh is not None:
                 parts.append(fresh.where(F.col("attempt").isin(attempts)).drop("epoch"))
             if not parts:  # no batch has written to this table yet
                 parts = [self._nothing(table)]
-            rows = reduce(DataFrame.unionByName, parts)
-            # Files of an even size; those of the facts cover a span of time each, which lets readers skip them.
-            even = rows.repartitionByRange("recorded_at", "fact_id") if table == "fact_prices" else rows.hint("rebalance")
-            even.write.mode("errorifexists").parquet(f"{self.path('folds')}/{fold}/{table}")
-        row = (
-            state.version + 1, [*folds, fold], [*sizes, facts],
-            [attempt for attempt in attempts if _epoch(attempt) == state.version],
-            self.next_batch_id() - 1, max([state.max_fact_id, *[int(r["max_fact_id"] or 0) for r in state.batches]]),
-            sorted(self.writers()),
-        )
+            self._write_fold(fold, table, reduce(DataFrame.unionByName, parts))
+        folded = [attempt for attempt in attempts if _epoch(attempt) == state.version]
+        self._publish(state.version + 1, [*folds, fold], [*sizes, facts], folded, state.rewritten)
+        return True
+
+    def rewrite(self, changed: dict[str, DataFrame]) -> None:
+        """Replace whole tables at once; readers see all of the changes or none.
+
+        ``changed`` maps table names to their new rows, built from ``stored``. Call it between batches:
+        a batch that began before must be retried. A rewrite stopped part-way changes nothing.
+        """
+        state = self._state()
+        fold = "f" + uuid.uuid4().hex
+        for table in _FILE_SCHEMAS:
+            rows = changed[table] if table in changed else self.stored(table)
+            self._write_fold(fold, table, rows.select(self._nothing(table).columns))
+        # Two versions on, no batch that knew the old rows can still be committed.
+        self._publish(state.version + 2, [fold], [self._folded("fact_prices", [fold]).count()], [], True)
+
+    def _write_fold(self, fold: str, table: str, rows: DataFrame) -> None:
+        # Files of an even size; those of the facts cover a span of time each, which lets readers skip them.
+        even = rows.repartitionByRange("recorded_at", "fact_id") if table == "fact_prices" else rows.hint("rebalance")
+        even.write.mode("errorifexists").parquet(f"{self.path('folds')}/{fold}/{table}")
+
+    def _publish(self, version: int, folds: list[str], sizes: list[int], folded: list[str], rewritten: bool) -> None:
+        """Write the manifest of a new version: from now on readers use its folds."""
+        top = self.max_fact_id(seed_max=None if rewritten else 0)
+        row = (version, folds, sizes, folded, self.next_batch_id() - 1, top, sorted(self.writers()), rewritten)
         literal_frame(self.spark, [row], MANIFEST).drop("version").coalesce(1).write.mode("errorifexists").parquet(
-            f"{self.path('manifest')}/version={row[0]}/attempt={fold}"
+            f"{self.path('manifest')}/version={version}/attempt={folds[-1]}"
         )
         self._known = None
-        return True
 
     def _nothing(self, table: str) -> DataFrame:
         places = [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())]
@@ -380,3 +464,10 @@ class Warehouse:
 
 def _epoch(attempt: str) -> int:
     return int(attempt[1:].split("-")[0])
+
+
+def _still_rejected(quarantine: DataFrame) -> DataFrame:
+    """Rejects that no later batch has recovered."""
+    position = ["partition", "offset"]
+    loaded = quarantine.where("recovered").select(*position).distinct()
+    return quarantine.where(F.col("recovered").isNull()).join(loaded, position, "left_anti")
