@@ -28,7 +28,13 @@ def docs(spark, rows):
     return spark.createDataFrame([(*row, "clash") for row in rows], "doc_id long, text string, kept string")
 
 
-def test_repeated_strings(docs, rows):
+@pytest.fixture(params=[(8 << 20, 4 << 20), (700, 9000)], ids=["one batch", "many batches and shards"])
+def sizes(request, monkeypatch):
+    monkeypatch.setattr(exchange, "SHARD_BYTES", request.param[0])
+    monkeypatch.setattr(exchange, "BATCH_BYTES", request.param[1])
+
+
+def test_repeated_strings(docs, rows, sizes):
     texts = [(text or "").encode() for _, text in rows]
     counts = Counter(t[i : i + 400] for t in texts for i in range(len(t) - 399))
     expected = Counter()
@@ -43,7 +49,7 @@ def test_repeated_strings(docs, rows):
     assert repeats.remove_repeated_strings(docs.limit(0)).count() == 0
 
 
-def test_repeated_passages(docs, rows):
+def test_repeated_passages(docs, rows, sizes):
     split = [(float("inf") if doc_id is None else doc_id, (text or "").split()) for doc_id, text in rows]
     first = {}
     for doc_id, words in split:

@@ -5,8 +5,10 @@ asks about, each once, and sends the sorted names to shards, each of which
 answers for a range of names. A string that occurs in a third of all documents
 thus costs a shard one entry per batch. The answers come back in the order of
 the names, and the batch, read again, asks its next question or returns its
-result. Nothing is kept on the driver, and a lost task only repeats its own
-batch or shard.
+result. A batch sends nothing to a shard that it has no names for, so there are
+never more messages than names, however many batches and shards there are.
+Nothing is kept on the driver, and a lost task only repeats its own batch or
+shard.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from tickhouse.llm.textbatch import slices
 
 MESSAGE = "to long, part long, body binary"
 SHARD_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 
 @dataclass
@@ -41,10 +44,14 @@ class Batch:
 
 @dataclass
 class Questions:
-    """Sorted distinct names, a body for each shard, and notes for the batch's next step."""
+    """Sorted distinct names, a body for each shard, and notes for the batch's next step.
+
+    Shards with an empty body are left out, unless ``all_answer``.
+    """
 
     bodies: list[bytes]
     notes: bytes = b""
+    all_answer: bool = False
 
 
 Ask = Callable[[Batch], Questions]
@@ -70,25 +77,26 @@ def converse(
     finish: Callable[[Batch], pa.Table],
     fields: str,
     also: tuple[str, ...] = (),
-    batch_bytes: int = 4 << 20,
+    batch_bytes: int | None = None,
 ) -> DataFrame:
     """``finish``'s rows for all batches of ``docs`` (``doc_id``, ``text`` and the columns ``also``), after each step's questions are answered.
 
     The number of batches and shards follows the size of the texts. A
-    document is never cut, so one larger than ``batch_bytes`` makes a large batch.
+    document is never cut, so one larger than ``batch_bytes`` (default: ``BATCH_BYTES``) makes a large batch.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = 1 << (int(total) // SHARD_BYTES).bit_length()
-    batches = int(total) // batch_bytes + 1
+    batches = int(total) // (batch_bytes or BATCH_BYTES) + 1
     keyed = docs.select("doc_id", "text", *also, F.xxhash64("doc_id", "text").alias("order"))
     rows = keyed.withColumn("batch", F.pmod("order", F.lit(batches)))
 
     def messages(docs: pa.Table, questions: Questions) -> pa.Table:
         own = docs["batch"][0].as_py()
-        bodies = [questions.notes, *questions.bodies]
+        asked = [(to, body) for to, body in enumerate(questions.bodies) if body or questions.all_answer]
         # A batch is also a shard of its own, numbered below zero, that keeps its notes.
-        return pa.table({"to": pa.array([-1 - own, *range(len(bodies) - 1)], pa.int64()),
-                         "part": pa.array([own] * len(bodies), pa.int64()), "body": pa.array(bodies, pa.binary())})
+        to, bodies = zip((-1 - own, questions.notes), *asked)
+        return pa.table({"to": pa.array(to, pa.int64()), "part": pa.array([own] * len(to), pa.int64()),
+                         "body": pa.array(bodies, pa.binary())})
 
     def opened(ask: Ask) -> Callable[[pa.Table], pa.Table]:
         return lambda docs: messages(docs, ask(Batch(ordered(docs), shards)))

@@ -153,7 +153,8 @@ class Tokens:
 def ask_words(batch: Batch) -> Questions:
     tokens = Tokens(batch)
     counts = np.bincount(tokens.number[tokens.training], minlength=len(tokens.distinct)).astype(np.int64)
-    return Questions([tokens.distinct[p].tobytes() + counts[p].tobytes() for p in by_shard(tokens.distinct, batch.shards)])
+    bodies = [tokens.distinct[p].tobytes() + counts[p].tobytes() for p in by_shard(tokens.distinct, batch.shards)]
+    return Questions(bodies, all_answer=True)  # with their totals
 
 
 def answer_words(bodies: list[bytes]) -> list[bytes]:
